@@ -90,3 +90,57 @@ def history_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def annual_growth_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return screens.annual_growth_metrics(annual_panel(spark, folder))
+
+
+# -- quarterly dump facts ----------------------------------------------------------
+
+from fundlens.plans import facts as _facts  # noqa: E402
+from fundlens.plans import period_screens as _period_screens  # noqa: E402
+from fundlens.sources import filings as _filings  # noqa: E402
+
+
+def read_submissions(spark: SparkSession, folder: str) -> DataFrame:
+    return _filings.read_submissions(read_table(spark, folder, "submissions"))
+
+
+def read_numeric_facts(spark: SparkSession, folder: str) -> DataFrame:
+    return _filings.read_numeric_facts(read_table(spark, folder, "numeric_facts"))
+
+
+def read_quarters(spark: SparkSession, folder: str) -> DataFrame:
+    return _filings.read_quarters(read_table(spark, folder, "submissions", ["quarter"]),
+                                  read_table(spark, folder, "numeric_facts", ["quarter"]))
+
+
+def load_numeric_facts(spark: SparkSession, folder: str) -> DataFrame:
+    return _facts.load_numeric_facts(read_table(spark, folder, "submissions"),
+                                     read_table(spark, folder, "numeric_facts"))
+
+
+def period_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The full period table (all catalogue concepts plus ebitda)."""
+    return _facts.build_periods(load_numeric_facts(spark, folder))
+
+
+def build_periods(spark: SparkSession, folder: str) -> DataFrame:
+    return period_table(spark, folder).select(*_facts.PERIOD_OUTPUT)
+
+
+def screen_ebitda_cagr(spark: SparkSession, folder: str) -> DataFrame:
+    return _period_screens.screen_ebitda_cagr(period_table(spark, folder), load_ticker_map(spark, folder))
+
+
+def screen_ebitda_total_growth(spark: SparkSession, folder: str) -> DataFrame:
+    return _period_screens.screen_ebitda_total_growth(period_table(spark, folder), load_ticker_map(spark, folder))
+
+
+def extract_company_facts(spark: SparkSession, folder: str) -> DataFrame:
+    return _facts.extract_company_facts(read_table(spark, folder, "submissions"),
+                                        read_table(spark, folder, "numeric_facts"))
+
+
+def reconcile_facts(spark: SparkSession, folder: str) -> DataFrame:
+    subs = read_table(spark, folder, "submissions")
+    nums = read_table(spark, folder, "numeric_facts")
+    left = _facts.extract_company_facts(subs, nums, keep_order=True)
+    return _facts.reconcile_facts(left, _facts.load_numeric_facts(subs, nums))
