@@ -8,12 +8,19 @@ they run.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fundlens.plans import annual_screens as screens
+from fundlens.plans import facts as _facts
+from fundlens.plans import listings as _listings
+from fundlens.plans import matrix as _matrix
+from fundlens.plans import period_screens as _period_screens
+from fundlens.plans import vendor as _vendor
 from fundlens.plans.annual import best_annual_facts as _best_annual_facts
 from fundlens.plans.annual import build_annual as _build_annual
 from fundlens.plans.companies import load_ticker_map as _load_ticker_map
 from fundlens.sources import company_facts as cf
+from fundlens.sources import filings as _filings
 from fundlens.sources.tables import read_table
 
 ANNUAL_OUTPUT = ["cik", "year", "ticker", "company_name", "form", "filed_date", "period_end_date",
@@ -94,9 +101,6 @@ def annual_growth_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- quarterly dump facts ----------------------------------------------------------
 
-from fundlens.plans import facts as _facts  # noqa: E402
-from fundlens.plans import period_screens as _period_screens  # noqa: E402
-from fundlens.sources import filings as _filings  # noqa: E402
 
 
 def read_submissions(spark: SparkSession, folder: str) -> DataFrame:
@@ -144,3 +148,82 @@ def reconcile_facts(spark: SparkSession, folder: str) -> DataFrame:
     nums = read_table(spark, folder, "numeric_facts")
     left = _facts.extract_company_facts(subs, nums, keep_order=True)
     return _facts.reconcile_facts(left, _facts.load_numeric_facts(subs, nums))
+
+
+# -- vendor statements ----------------------------------------------------------------
+
+def latest_fetch_time(statements: DataFrame):
+    """Default ``as_of`` of the vendor jobs: the time of the newest fetch in the
+    table, as a scalar subquery, so results do not depend on the wall clock."""
+    return statements.agg(F.max("fetched_at")).scalar()
+
+
+def read_statement_json(spark: SparkSession, folder: str) -> DataFrame:
+    return _vendor.statement_status(read_table(spark, folder, "vendor_statements"), cap=5)
+
+
+def stale_tickers(spark: SparkSession, folder: str) -> DataFrame:
+    vs = read_table(spark, folder, "vendor_statements")
+    return _vendor.stale_tickers(vs, latest_fetch_time(vs))
+
+
+def vendor_annual(spark: SparkSession, folder: str) -> DataFrame:
+    """All stored vendor annual columns, built into an empty store."""
+    return _vendor.build_vendor_annual(read_table(spark, folder, "vendor_statements"))
+
+
+def build_vendor_annual(spark: SparkSession, folder: str) -> DataFrame:
+    return vendor_annual(spark, folder).select(*_vendor.VENDOR_ANNUAL_OUTPUT)
+
+
+def statement_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return _vendor.summarize_statements(read_table(spark, folder, "vendor_statements"))
+
+
+def summarize_statements(spark: SparkSession, folder: str) -> DataFrame:
+    return statement_summary(spark, folder).select(*_vendor.SUMMARY_OUTPUT)
+
+
+def screen_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return _vendor.screen_summary(statement_summary(spark, folder))
+
+
+def screen_report(spark: SparkSession, folder: str) -> DataFrame:
+    return _vendor.screen_report(screen_summary(spark, folder))
+
+
+def screen_annual_financials(spark: SparkSession, folder: str) -> DataFrame:
+    vs = read_table(spark, folder, "vendor_statements")
+    return _vendor.screen_annual_financials(_vendor.build_vendor_annual(vs), latest_fetch_time(vs))
+
+
+# -- statement matrices ---------------------------------------------------------------
+
+def read_statement_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return _matrix.read_statement_matrix(read_table(spark, folder, "statement_matrix"))
+
+
+def summarize_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return _matrix.summarize_matrix(read_table(spark, folder, "statement_matrix")).select(*_matrix.MATRIX_SUMMARY_OUTPUT)
+
+
+def screen_ebitda_only(spark: SparkSession, folder: str) -> DataFrame:
+    return _matrix.screen_ebitda_only(read_table(spark, folder, "statement_matrix"))
+
+
+# -- scanner listings -------------------------------------------------------------------
+
+def filter_universe(spark: SparkSession, folder: str) -> DataFrame:
+    return _listings.filter_universe(read_table(spark, folder, "listings"))
+
+
+def top_listings(spark: SparkSession, folder: str) -> DataFrame:
+    return _listings.top_listings(read_table(spark, folder, "listings"))
+
+
+def clean_symbols(spark: SparkSession, folder: str) -> DataFrame:
+    return _listings.clean_symbols(read_table(spark, folder, "listings"))
+
+
+def screen_series_arrays(spark: SparkSession, folder: str) -> DataFrame:
+    return _listings.screen_series_arrays(read_table(spark, folder, "listings"))
