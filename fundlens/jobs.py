@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlens.plans import annual_screens as screens
+from fundlens.plans import bulk as _bulk
 from fundlens.plans import facts as _facts
+from fundlens.plans import filing_reports as _reports
 from fundlens.plans import listings as _listings
 from fundlens.plans import matrix as _matrix
 from fundlens.plans import period_screens as _period_screens
@@ -19,6 +21,7 @@ from fundlens.plans import vendor as _vendor
 from fundlens.plans.annual import best_annual_facts as _best_annual_facts
 from fundlens.plans.annual import build_annual as _build_annual
 from fundlens.plans.companies import load_ticker_map as _load_ticker_map
+from fundlens.sources import bulk as _bulk_source
 from fundlens.sources import company_facts as cf
 from fundlens.sources import filings as _filings
 from fundlens.sources.tables import read_table
@@ -227,3 +230,19 @@ def clean_symbols(spark: SparkSession, folder: str) -> DataFrame:
 
 def screen_series_arrays(spark: SparkSession, folder: str) -> DataFrame:
     return _listings.screen_series_arrays(read_table(spark, folder, "listings"))
+
+
+# -- bulk statements and per-filing reports --------------------------------------
+
+def read_bulk_statements(spark: SparkSession, folder: str) -> DataFrame:
+    return _bulk_source.read_bulk_statements(read_table(spark, folder, "bulk_statements")).select(
+        "simfin_id", "statement", "fiscal_year", "ticker", "report_date", "publish_date")
+
+
+def build_bulk_financials(spark: SparkSession, folder: str) -> DataFrame:
+    return _bulk.build_bulk_financials(read_table(spark, folder, "bulk_statements")).select(*_bulk.BULK_OUTPUT)
+
+
+def build_filing_reports(spark: SparkSession, folder: str) -> DataFrame:
+    return _reports.build_filing_reports(read_table(spark, folder, "report_index"),
+                                         read_table(spark, folder, "report_facts")).select(*_reports.REPORT_OUTPUT)
