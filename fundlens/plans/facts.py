@@ -25,15 +25,29 @@ DERIVED_VERSION = "custom/internal"
 DERIVED_FOOTNOTE = "Calculated as CFO + CapEx"
 
 
+def filing_listings(raw_submissions: DataFrame) -> DataFrame:
+    """Filing lines reduced to their mergeable form (adsh, context, quarter, line)."""
+    return raw_submissions.select(
+        "adsh", F.col("cik").cast("bigint").alias("cik"), "form", F.col("period").cast("string").alias("period"),
+        F.col("fy").cast("int").alias("fy"), "fp", "quarter", F.col("line").cast("bigint").alias("line"))
+
+
+def first_listing(listings: DataFrame) -> DataFrame:
+    """Per adsh, the line from the earliest quarter, then the lowest line.
+    Order-independent, so merging listings batch by batch gives the same result."""
+    return keep_first(listings, ["adsh"], ["quarter", "line"])
+
+
+def filing_dimension_from(listings: DataFrame) -> DataFrame:
+    """Filing context per adsh from reduced listings; filings without a company id are dropped."""
+    return listings.filter(F.col("cik").isNotNull()).select(
+        "adsh", "cik", "form", F.try_to_date(F.trim("period"), "yyyyMMdd").alias("period"), "fy", "fp")
+
+
 def filing_dimension(raw_submissions: DataFrame) -> DataFrame:
     """One submission per adsh: the line from the earliest quarter, then the
     lowest line; filings without a company id are dropped."""
-    subs = raw_submissions.select(
-        "adsh", F.col("cik").cast("bigint").alias("cik"), "form", "period", F.col("fy").cast("int").alias("fy"),
-        "fp", "quarter", F.col("line").cast("bigint").alias("line"))
-    first = keep_first(subs, ["adsh"], ["quarter", "line"])
-    return first.filter(F.col("cik").isNotNull()).select(
-        "adsh", "cik", "form", F.try_to_date(F.trim("period"), "yyyyMMdd").alias("period"), "fy", "fp")
+    return filing_dimension_from(first_listing(filing_listings(raw_submissions)))
 
 
 def usable_facts(raw_facts: DataFrame, durations=(0, 1, 4), unit: str = "USD") -> tuple[DataFrame, DataFrame]:
@@ -44,16 +58,35 @@ def usable_facts(raw_facts: DataFrame, durations=(0, 1, 4), unit: str = "USD") -
                                ("missing or invalid ddate", F.col("ddate").isNull())])
 
 
-def latest_fact_per_key(facts: DataFrame) -> DataFrame:
-    """One row per fact key: the fact from the latest quarter, then highest
-    line; ``coreg`` keeps the first seen value.  Aggregates combine map-side,
-    so many co-registrant copies of one key shrink before the shuffle."""
+VERSION_COLUMNS = [*FACT_KEY, "value", "footnote", "quarter", "line", "coreg", "coreg_quarter", "coreg_line"]
+
+
+def fact_versions(valid: DataFrame) -> DataFrame:
+    """Valid fact lines in mergeable form: each line is its own latest version
+    and its own first-seen co-registrant."""
+    return valid.select(*FACT_KEY, "value", "footnote", "quarter", "line", "coreg",
+                        F.col("quarter").alias("coreg_quarter"), F.col("line").alias("coreg_line"))
+
+
+def reduce_fact_versions(versions: DataFrame) -> DataFrame:
+    """One row per fact key: value and footnote of the latest (quarter, line),
+    co-registrant of the earliest.  Associative and order-independent, so a
+    stored table plus new lines reduce to the same rows as one batch; and as
+    aggregates they combine map-side, shrinking many co-registrant copies of a
+    key before the shuffle."""
     seq = F.struct("quarter", "line")
-    return facts.groupBy(*FACT_KEY).agg(
+    cseq = F.struct("coreg_quarter", "coreg_line")
+    return versions.groupBy(*FACT_KEY).agg(
         F.max_by(F.struct("value", "footnote", "quarter", "line"), seq).alias("_w"),
-        F.min_by(F.col("coreg"), seq).alias("coreg"),
-    ).select(*FACT_KEY, F.col("_w.value").alias("value"), "coreg", F.col("_w.footnote").alias("footnote"),
-             F.col("_w.quarter").alias("quarter"), F.col("_w.line").alias("line"))
+        F.min_by(F.struct("coreg", "coreg_quarter", "coreg_line"), cseq).alias("_c"),
+    ).select(*FACT_KEY, "_w.value", "_w.footnote", "_w.quarter", "_w.line", "_c.coreg", "_c.coreg_quarter",
+             "_c.coreg_line")
+
+
+def latest_fact_per_key(facts: DataFrame) -> DataFrame:
+    """One row per fact key: the fact from the latest quarter, then highest
+    line; ``coreg`` keeps the first seen value."""
+    return reduce_fact_versions(fact_versions(facts))
 
 
 def derived_fcf_facts(facts: DataFrame, capex_sign: int = 1) -> DataFrame:
@@ -76,19 +109,26 @@ def derived_fcf_facts(facts: DataFrame, capex_sign: int = 1) -> DataFrame:
         F.lit(None).cast("string").alias("coreg"), F.lit(DERIVED_FOOTNOTE).alias("footnote"))
 
 
+def fact_table(reduced: DataFrame, listings: DataFrame, capex_sign: int = 1) -> DataFrame:
+    """The published fact table from reduced fact versions and reduced
+    filing listings: reported facts plus derived FCF facts, with filing context."""
+    derived = derived_fcf_facts(reduced, capex_sign)
+    reported = reduced.select("adsh", "tag", "version", "ddate", "qtrs", "uom", "value", "coreg", "footnote")
+    both = reported.unionByName(derived)
+    return both.join(filing_dimension_from(listings), "adsh", "inner").select(*FACT_COLUMNS)
+
+
 def load_numeric_facts(raw_submissions: DataFrame, raw_facts: DataFrame, capex_sign: int = 1) -> DataFrame:
     """The keyed fact table from raw dump lines (see module docs).
 
     Facts keep durations 0, 1 and 4 in exactly 'USD'; facts of unknown
-    filings are dropped.  CFO + capex follows the reference feed's sign
-    convention, which reports capex as a positive payment, so it overstates
-    free cash flow; ``capex_sign=-1`` gives CFO - capex."""
+    filings are dropped.  CFO + capex follows the feed's convention of a
+    negative capex; filers that report capex as a positive payment get an
+    overstated figure, and ``capex_sign=-1`` gives CFO - capex instead."""
     valid, _ = usable_facts(raw_facts)
-    latest = latest_fact_per_key(valid)
-    derived = derived_fcf_facts(latest, capex_sign)
-    reported = latest.select("adsh", "tag", "version", "ddate", "qtrs", "uom", "value", "coreg", "footnote")
-    both = reported.unionByName(derived)
-    return both.join(filing_dimension(raw_submissions), "adsh", "inner").select(*FACT_COLUMNS)
+    reduced = reduce_fact_versions(fact_versions(valid))
+    listings = first_listing(filing_listings(raw_submissions))
+    return fact_table(reduced, listings, capex_sign)
 
 
 def quarantined_facts(raw_facts: DataFrame) -> DataFrame:
