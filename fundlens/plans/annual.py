@@ -34,28 +34,52 @@ def _fact_key(f: Column) -> Column:
     return F.concat_ws(":", f["taxonomy"], f["tag"])
 
 
-def _is_tag(full_tag: str):
-    return lambda f: _fact_key(f) == F.lit(full_tag)
+def _candidate_tags() -> list[str]:
+    out: list[str] = []
+    for _, tags in ANNUAL_CONCEPTS:
+        out += [t for t in tags if t not in out]
+    return out
+
+
+def _tag_feeds() -> Column:
+    """Literal map: candidate "taxonomy:tag" -> the concepts it may feed, each
+    with the higher-priority candidates that pre-empt it when present."""
+    feeds: dict[str, list[tuple[int, list[str]]]] = {}
+    for pos, (_, tags) in enumerate(ANNUAL_CONCEPTS):
+        for prio, t in enumerate(tags):
+            feeds.setdefault(t, []).append((pos, tags[:prio]))
+    pairs = []
+    for t, entries in feeds.items():
+        pairs += [F.lit(t), F.array(*[
+            F.struct(F.lit(p).alias("concept_pos"), F.array(*[F.lit(h) for h in higher]).cast("array<string>").alias("higher"))
+            for p, higher in entries])]
+    return F.create_map(*pairs)
 
 
 def chosen_concept_units(docs: DataFrame) -> DataFrame:
     """One row per (document, concept) whose first present candidate tag has
-    units: cik, concept, concept_pos, kind, taxonomy, tag, unit, points."""
+    units: cik, concept, concept_pos, kind, taxonomy, tag, unit, points.
+
+    Facts are trimmed to catalogue tags inside each document and exploded;
+    a fact feeds a concept unless a higher-priority candidate of that concept
+    is present in the same document.  Expressions stay small whatever the
+    catalogue size, and no join or shuffle is involved."""
     ok, _ = split_documents(docs)
-    choices = []
-    for pos, (concept, tags) in enumerate(ANNUAL_CONCEPTS):
-        col = snake_case(concept)
-        kind = concept_kind(col)
-        # dict semantics: the last entry of a repeated tag is the one that counts
-        candidates = [F.try_element_at(F.filter("facts", _is_tag(t)), F.lit(-1)) for t in tags]
-        fact = F.coalesce(*candidates)
-        choices.append(F.struct(F.lit(col).alias("concept"), F.lit(pos).alias("concept_pos"),
-                                F.lit(kind).alias("kind"), fact.alias("fact")))
-    per_doc = ok.select("cik", F.filter(F.array(*choices), lambda c: c["fact"].isNotNull()).alias("chosen"))
-    rows = per_doc.select("cik", F.explode("chosen").alias("c")).select(
-        "cik", "c.concept", "c.concept_pos", "c.kind",
-        F.col("c.fact.taxonomy").alias("taxonomy"), F.col("c.fact.tag").alias("tag"),
-        F.col("c.fact.units").alias("units"))
+    candidates = F.array(*[F.lit(t) for t in _candidate_tags()])
+    trimmed = ok.select(
+        "cik",
+        F.array_intersect(F.transform("facts", _fact_key), candidates).alias("present"),
+        F.filter("facts", lambda f: F.array_contains(candidates, _fact_key(f))).alias("facts"))
+    facts = trimmed.select("cik", "present", F.explode("facts").alias("f"))
+    feeds = facts.select("cik", "present", F.col("f.taxonomy").alias("taxonomy"), F.col("f.tag").alias("tag"),
+                         F.col("f.units").alias("units"),
+                         F.explode(F.try_element_at(_tag_feeds(), _fact_key(F.col("f")))).alias("c"))
+    names = F.array(*[F.lit(snake_case(c)) for c, _ in ANNUAL_CONCEPTS])
+    kinds = F.array(*[F.lit(concept_kind(snake_case(c))) for c, _ in ANNUAL_CONCEPTS])
+    pos = F.col("c.concept_pos")
+    rows = (feeds.filter(F.size(F.array_intersect(F.col("c.higher"), F.col("present"))) == 0)
+            .select("cik", F.element_at(names, pos + 1).alias("concept"), pos.cast("int").alias("concept_pos"),
+                    F.element_at(kinds, pos + 1).alias("kind"), "taxonomy", "tag", "units"))
     expected = (F.when(F.col("kind") == "shares", F.lit(EXPECTED_UNIT["shares"]))
                 .when(F.col("kind") == "eps", F.lit(EXPECTED_UNIT["eps"]))
                 .otherwise(F.lit(EXPECTED_UNIT["money"])))
@@ -118,18 +142,19 @@ def best_annual_facts(docs: DataFrame) -> DataFrame:
 def widen_annual(best: DataFrame) -> DataFrame:
     """One row per (cik, fy) with one typed column per concept.
 
-    form, filed date and period end come from the concept winner with an
-    annual form, then the latest filing, then the earliest catalogue position."""
-    concept_cols = [F.max(F.when(F.col("concept_pos") == pos, F.col("value"))).alias(snake_case(c))
-                    for pos, (c, _) in enumerate(ANNUAL_CONCEPTS)]
+    A group holds at most one row per catalogue concept, so its values are
+    gathered into a small map and spread into columns by projection.  form,
+    filed date and period end come from the concept winner with an annual
+    form, then the latest filing, then the earliest catalogue position."""
     meta_rank = F.struct(F.col("form").isin(PRIMARY_ANNUAL_FORMS), F.col("filed"), -F.col("concept_pos"))
-    meta = F.max_by(F.struct("form", "filed", "end_date"), meta_rank).alias("m")
-    wide = best.groupBy("cik", "fy").agg(meta, *concept_cols)
+    wide = best.groupBy("cik", "fy").agg(
+        F.max_by(F.struct("form", "filed", "end_date"), meta_rank).alias("m"),
+        F.map_from_entries(F.collect_list(F.struct("concept_pos", "value"))).alias("v"))
     return wide.select(
         F.col("cik").cast("bigint").alias("cik"), F.col("fy").cast("int").alias("year"),
         F.col("m.form").alias("form"), F.col("m.filed").alias("filed_date"),
         F.col("m.end_date").alias("period_end_date"),
-        *[F.col(c).cast(annual_column_type(c)).alias(c) for c in ANNUAL_COLUMNS])
+        *[F.try_element_at("v", F.lit(pos)).cast(annual_column_type(c)).alias(c) for pos, c in enumerate(ANNUAL_COLUMNS)])
 
 
 def free_cash_flow_minus(cfo: str, capex: str) -> Column:
