@@ -12,7 +12,22 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over at least ``min_partitions`` tasks (default: the
+    session's parallelism) when its scan yields fewer splits.
+
+    A Parquet file is split by row group, so a small file written as one row
+    group scans in a single task; spreading it lets the per-row work that
+    follows use every core.  Scans of large tables already have more splits
+    than cores and are returned unchanged, so no shuffle is added at scale.
+    Filters and column pruning still reach the scan below the repartition."""
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def read_table(spark: SparkSession, folder: str, name: str, columns: list[str] | None = None) -> DataFrame:
     """Scan a stored table; naming ``columns`` lets the Parquet reader prune the rest."""
     df = spark.read.parquet(table_path(folder, name))
-    return df.select(*columns) if columns else df
+    return spread(df.select(*columns) if columns else df)
