@@ -1,10 +1,39 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return.
+"""Registry of reference SQL (DuckDB dialect) by job name.
 
-Each statement reads the raw tables as views named after them and is written
-independently of the Spark plans (joins instead of windows where possible);
-the test suite compares the jobs with these statements.
+Each statement reads the raw tables as views named after them and states
+what the job returns independently of its Spark plan; the test suite
+compares the jobs with these statements.  Jobs whose result SQL cannot state
+without re-implementing a procedural rule have no entry.
 """
 
 from __future__ import annotations
 
-ORACLE_SQL: dict[str, str] = {}
+from fundlens.plans import annual_sql as a
+from fundlens.plans import facts_sql as f
+from fundlens.plans import listings_sql as l
+from fundlens.sources import readers_sql as r
+
+ORACLE_SQL: dict[str, str] = {
+    "read_submissions": r.SUBMISSIONS_SQL,
+    "read_numeric_facts": r.NUMERIC_FACTS_SQL,
+    "read_quarters": r.QUARTERS_SQL,
+    "read_ticker_map": r.TICKER_ENTRIES_SQL,
+    "load_ticker_map": r.COMPANY_DIMENSION_SQL,
+    "read_statement_matrix": r.STATEMENT_MATRIX_SQL,
+    "read_bulk_statements": r.BULK_STATEMENTS_SQL,
+    "read_company_facts": r.COMPANY_FACTS_SUMMARY_SQL,
+    "filter_universe": l.UNIVERSE_SQL,
+    "top_listings": l.TOP_BY_VOLUME_SQL,
+    "clean_symbols": l.CLEAN_SYMBOLS_SQL,
+    "load_numeric_facts": f.FACT_TABLE_SQL,
+    "extract_company_facts": f.COMPANY_EXTRACT_SQL,
+    "build_annual": a.ANNUAL_PANEL_SQL,
+    "screen_steady_profit": a.STEADY_PROFIT_SQL,
+    "screen_income_growth": a.INCOME_GROWTH_SQL,
+    "screen_positive_fcf": a.POSITIVE_FCF_SQL,
+    "screen_quality_growth": a.QUALITY_GROWTH_SQL,
+    "screen_dividend_growth": a.DIVIDEND_GROWTH_SQL,
+    "screen_turnaround_3y": a.TURNAROUND_3Y_SQL,
+    "screen_turnaround_5y": a.TURNAROUND_5Y_SQL,
+    "history_coverage": a.HISTORY_COVERAGE_SQL,
+}
