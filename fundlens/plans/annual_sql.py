@@ -29,7 +29,7 @@ cand AS (
 chosen AS (SELECT * FROM cand QUALIFY prio = min(prio) OVER (PARTITION BY cik, concept_pos)),
 unit_pick AS (
   SELECT cik, concept, concept_pos, kind,
-         coalesce(list_filter(units, x -> x.unit = CASE kind WHEN 'shares' THEN 'shares'
+         coalesce(list_filter(units, lambda x: x.unit = CASE kind WHEN 'shares' THEN 'shares'
                                                           WHEN 'eps' THEN 'USD/shares' ELSE 'USD' END)[1],
                   units[1]) AS u
   FROM chosen WHERE len(units) > 0),
