@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from fundlens.catalog import (ANNUAL_COLUMNS, ANNUAL_CONCEPTS, EXPECTED_UNIT, annual_column_type,
                               concept_kind, snake_case)
 from fundlens.functions import parse_decimal, parse_iso_date, parse_whole_number
+from fundlens.functions.literals import literal_array, literal_map
 from fundlens.sources.company_facts import split_documents
 
 PRIMARY_ANNUAL_FORMS = ["10-K", "20-F"]
@@ -44,16 +45,11 @@ def _candidate_tags() -> list[str]:
 def _tag_feeds() -> Column:
     """Literal map: candidate "taxonomy:tag" -> the concepts it may feed, each
     with the higher-priority candidates that pre-empt it when present."""
-    feeds: dict[str, list[tuple[int, list[str]]]] = {}
+    feeds: dict[str, list[dict]] = {}
     for pos, (_, tags) in enumerate(ANNUAL_CONCEPTS):
         for prio, t in enumerate(tags):
-            feeds.setdefault(t, []).append((pos, tags[:prio]))
-    pairs = []
-    for t, entries in feeds.items():
-        pairs += [F.lit(t), F.array(*[
-            F.struct(F.lit(p).alias("concept_pos"), F.array(*[F.lit(h) for h in higher]).cast("array<string>").alias("higher"))
-            for p, higher in entries])]
-    return F.create_map(*pairs)
+            feeds.setdefault(t, []).append({"concept_pos": pos, "higher": list(tags[:prio])})
+    return literal_map(feeds, "array<struct<concept_pos:int, higher:array<string>>>")
 
 
 def chosen_concept_units(docs: DataFrame) -> DataFrame:
@@ -65,7 +61,7 @@ def chosen_concept_units(docs: DataFrame) -> DataFrame:
     is present in the same document.  Expressions stay small whatever the
     catalogue size, and no join or shuffle is involved."""
     ok, _ = split_documents(docs)
-    candidates = F.array(*[F.lit(t) for t in _candidate_tags()])
+    candidates = literal_array(_candidate_tags())
     trimmed = ok.select(
         "cik",
         F.array_intersect(F.transform("facts", _fact_key), candidates).alias("present"),
@@ -74,8 +70,8 @@ def chosen_concept_units(docs: DataFrame) -> DataFrame:
     feeds = facts.select("cik", "present", F.col("f.taxonomy").alias("taxonomy"), F.col("f.tag").alias("tag"),
                          F.col("f.units").alias("units"),
                          F.explode(F.try_element_at(_tag_feeds(), _fact_key(F.col("f")))).alias("c"))
-    names = F.array(*[F.lit(snake_case(c)) for c, _ in ANNUAL_CONCEPTS])
-    kinds = F.array(*[F.lit(concept_kind(snake_case(c))) for c, _ in ANNUAL_CONCEPTS])
+    names = literal_array([snake_case(c) for c, _ in ANNUAL_CONCEPTS])
+    kinds = literal_array([concept_kind(snake_case(c)) for c, _ in ANNUAL_CONCEPTS])
     pos = F.col("c.concept_pos")
     rows = (feeds.filter(F.size(F.array_intersect(F.col("c.higher"), F.col("present"))) == 0)
             .select("cik", F.element_at(names, pos + 1).alias("concept"), pos.cast("int").alias("concept_pos"),
