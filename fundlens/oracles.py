@@ -11,6 +11,7 @@ from __future__ import annotations
 from fundlens.plans import annual_sql as a
 from fundlens.plans import facts_sql as f
 from fundlens.plans import listings_sql as l
+from fundlens.plans import periods_sql as p
 from fundlens.sources import readers_sql as r
 
 ORACLE_SQL: dict[str, str] = {
@@ -36,4 +37,7 @@ ORACLE_SQL: dict[str, str] = {
     "screen_turnaround_3y": a.TURNAROUND_3Y_SQL,
     "screen_turnaround_5y": a.TURNAROUND_5Y_SQL,
     "history_coverage": a.HISTORY_COVERAGE_SQL,
+    "build_periods": p.PERIODS_SQL,
+    "screen_ebitda_cagr": p.EBITDA_CAGR_SQL,
+    "screen_ebitda_total_growth": p.EBITDA_TOTAL_GROWTH_SQL,
 }
