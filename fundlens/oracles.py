@@ -11,7 +11,9 @@ from __future__ import annotations
 from fundlens.plans import annual_sql as a
 from fundlens.plans import facts_sql as f
 from fundlens.plans import listings_sql as l
+from fundlens.plans import matrix_sql as m
 from fundlens.plans import periods_sql as p
+from fundlens.plans import vendor_sql as v
 from fundlens.sources import readers_sql as r
 
 ORACLE_SQL: dict[str, str] = {
@@ -40,4 +42,10 @@ ORACLE_SQL: dict[str, str] = {
     "build_periods": p.PERIODS_SQL,
     "screen_ebitda_cagr": p.EBITDA_CAGR_SQL,
     "screen_ebitda_total_growth": p.EBITDA_TOTAL_GROWTH_SQL,
+    "best_annual_facts": a.BEST_ANNUAL_FACTS_SQL,
+    "annual_growth_metrics": a.ANNUAL_GROWTH_SQL,
+    "read_statement_json": v.STATEMENT_STATUS_SQL,
+    "stale_tickers": v.STALE_TICKERS_SQL,
+    "screen_series_arrays": l.SERIES_ARRAYS_SQL,
+    "screen_ebitda_only": m.EBITDA_ONLY_SQL,
 }

@@ -48,8 +48,8 @@ def screen_income_growth(panel: DataFrame, years_back: int = 4, factor: Decimal
         count_if(F.col("year") == F.col("max_year") - years_back).alias("_base_rows"))
     passed = agg.filter((F.col("_base_rows") > 0) & (F.col("net_income_5_ago") > 0)
                         & (F.col("net_income_latest") >= F.col("net_income_5_ago") * F.lit(factor)))
-    growth = ((F.col("net_income_latest").cast("double") - F.col("net_income_5_ago").cast("double"))
-              / F.col("net_income_5_ago").cast("double") * 100.0)
+    growth = F.try_divide(F.col("net_income_latest").cast("double") - F.col("net_income_5_ago").cast("double"),
+                          F.col("net_income_5_ago").cast("double")) * 100.0
     return passed.select("cik", "latest_company_name", F.col("latest_year").cast("int").alias("latest_year"),
                          "net_income_latest", (F.col("latest_year") - years_back).cast("int").alias("year_5_ago"),
                          "net_income_5_ago", growth.alias("growth_percentage"))

@@ -24,20 +24,20 @@ WITH cat(concept, concept_pos, kind, full_tag, prio) AS (VALUES
 dim AS ({COMPANY_DIMENSION_SQL}),
 f AS (SELECT cik, unnest(facts) AS f FROM company_facts WHERE facts IS NOT NULL),
 cand AS (
-  SELECT f.cik, c.concept, c.concept_pos, c.kind, c.prio, f.f.units AS units
+  SELECT f.cik, c.concept, c.concept_pos, c.kind, c.prio, f.f.tag AS tag, f.f.units AS units
   FROM f JOIN cat c ON c.full_tag = f.f.taxonomy || ':' || f.f.tag),
 chosen AS (SELECT * FROM cand QUALIFY prio = min(prio) OVER (PARTITION BY cik, concept_pos)),
 unit_pick AS (
-  SELECT cik, concept, concept_pos, kind,
+  SELECT cik, concept, concept_pos, kind, tag,
          coalesce(list_filter(units, lambda x: x.unit = CASE kind WHEN 'shares' THEN 'shares'
                                                           WHEN 'eps' THEN 'USD/shares' ELSE 'USD' END)[1],
                   units[1]) AS u
   FROM chosen WHERE len(units) > 0),
 pts AS (
-  SELECT cik, concept, concept_pos, kind, unnest(u.points) AS p, generate_subscripts(u.points, 1) AS pos
+  SELECT cik, concept, concept_pos, kind, tag, u.unit AS unit, unnest(u.points) AS p, generate_subscripts(u.points, 1) AS pos
   FROM unit_pick),
 usable AS (
-  SELECT cik, concept, concept_pos, p.fy AS fy, p.form AS form, CAST(try_strptime(p.filed, '%Y-%m-%d') AS DATE) AS filed,
+  SELECT cik, concept, concept_pos, tag, unit, p.accn AS accn, p.fy AS fy, p.form AS form, CAST(try_strptime(p.filed, '%Y-%m-%d') AS DATE) AS filed,
          CAST(try_strptime(p."end", '%Y-%m-%d') AS DATE) AS end_date, pos,
          CASE WHEN kind = 'shares' THEN CAST(trunc(try_cast(trim(p.val) AS DECIMAL(38,10))) AS DECIMAL(38,10))
               ELSE nullif(try_cast(trim(p.val) AS DECIMAL(38,10)), 0) END AS value
@@ -157,3 +157,21 @@ HISTORY_COVERAGE_SQL = ANNUAL_PANEL_CTE + """
 SELECT cik, max(year) AS max_year, count(DISTINCT year) AS year_count FROM panel GROUP BY cik
 HAVING count(DISTINCT year) >= 5
 """
+
+BEST_ANNUAL_FACTS_SQL = ANNUAL_PANEL_CTE + """
+SELECT cik, tag, CAST(fy AS INTEGER) AS fy, unit, CAST(value AS DECIMAL(38,10)) AS value, form, filed, end_date, accn
+FROM best QUALIFY row_number() OVER (PARTITION BY cik, tag, fy ORDER BY concept_pos) = 1
+"""
+
+ANNUAL_GROWTH_SQL = ANNUAL_PANEL_CTE + """
+SELECT mx.cik, b.net_income_loss AS base, l.net_income_loss AS latest,
+       CASE WHEN b.net_income_loss > 0 AND l.net_income_loss > 0
+            THEN (pow(CAST(l.net_income_loss AS DOUBLE) / CAST(b.net_income_loss AS DOUBLE), 1.0 / 4) - 1) * 100
+       END AS cagr_percent,
+       CASE WHEN b.net_income_loss <> 0
+            THEN (CAST(l.net_income_loss AS DOUBLE) - CAST(b.net_income_loss AS DOUBLE)) / abs(CAST(b.net_income_loss AS DOUBLE)) * 100
+       END AS total_percent,
+       coalesce(b.net_income_loss <= 0 AND l.net_income_loss > 0, false) AS is_turnaround
+FROM mx JOIN panel l ON l.cik = mx.cik AND l.year = mx.max_year
+JOIN panel b ON b.cik = mx.cik AND b.year = mx.max_year - 4
+"""

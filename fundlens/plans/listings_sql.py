@@ -28,3 +28,22 @@ WITH s AS (
 c AS (SELECT split_part(replace(body, '.', '-'), '/', 1) AS ticker FROM s WHERE body IS NOT NULL)
 SELECT DISTINCT ticker FROM c WHERE regexp_full_match(ticker, '[A-Za-z0-9-]+')
 """
+
+SERIES_ARRAYS_SQL = """
+WITH d AS (SELECT * FROM listings QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY page) = 1),
+s AS (
+  SELECT symbol,
+         list_transform(ebitda_series, lambda x: CASE WHEN isnan(x) THEN NULL ELSE x END) AS e,
+         list_transform(fcf_series, lambda x: CASE WHEN isnan(x) THEN NULL ELSE x END) AS f
+  FROM d),
+m AS (
+  SELECT symbol, len(e) AS ne, len(f) AS nf, len(list_filter(e, lambda x: x > 0)) AS ebitda_years,
+         len(list_filter(f, lambda x: x > 0)) AS fcf_years, e[1] AS latest, e[5] AS base
+  FROM s)
+SELECT symbol,
+       CASE WHEN base <= 0 AND latest > 0 THEN CAST('inf' AS DOUBLE) ELSE (latest - base) / abs(base) * 100 END AS growth,
+       CAST(ebitda_years AS INTEGER) AS ebitda_years, CAST(fcf_years AS INTEGER) AS fcf_years
+FROM m
+WHERE ne >= 5 AND nf >= 5 AND ebitda_years >= 3 AND fcf_years >= 3 AND latest IS NOT NULL AND base IS NOT NULL
+  AND ((base <= 0 AND latest > 0) OR (base <> 0 AND (latest - base) / abs(base) * 100 >= 15))
+"""

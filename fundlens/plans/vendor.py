@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlens.functions import cagr_percent, parse_iso_date, parse_year
+from fundlens.functions.literals import literal_array
 from fundlens.operators.freshness import not_updated_since, stale_before
 from fundlens.operators.panel import latest_valid_rows
 
@@ -36,13 +37,14 @@ def latest_fetch(statements: DataFrame) -> DataFrame:
 def statement_status(statements: DataFrame, cap: int = 5) -> DataFrame:
     """Per ticker and statement of the latest fetch: 'error' when an error row
     exists, 'empty' when no record came back, else 'ok'; ``record_count``
-    counts records with position below ``cap``."""
+    counts records with position below ``cap`` (repeated rows of one position
+    are copies and count once)."""
     latest = latest_fetch(statements)
-    tickers = latest.select("ticker").distinct().select("ticker", F.explode(F.array(*[F.lit(s) for s in STATEMENTS])).alias("statement"))
+    tickers = latest.select("ticker").distinct().select("ticker", F.explode(literal_array(STATEMENTS)).alias("statement"))
     agg = latest.groupBy("ticker", "statement").agg(
         F.max(F.col("error_message").isNotNull()).alias("_err"),
-        F.sum(F.when(F.col("error_message").isNull() & (F.col("pos") < cap), 1).otherwise(0)).alias("_n"),
-        F.sum(F.when(F.col("error_message").isNull(), 1).otherwise(0)).alias("_records"))
+        F.count_distinct(F.when(F.col("error_message").isNull() & (F.col("pos") < cap), F.col("pos"))).alias("_n"),
+        F.count(F.when(F.col("error_message").isNull(), F.lit(1))).alias("_records"))
     j = tickers.join(agg, ["ticker", "statement"], "left")
     status = (F.when(F.coalesce(F.col("_err"), F.lit(False)), F.lit("error"))
               .when(F.coalesce(F.col("_records"), F.lit(0)) == 0, F.lit("empty")).otherwise(F.lit("ok")))
