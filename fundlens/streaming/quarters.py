@@ -12,7 +12,9 @@ a fact, earliest for a filing and a co-registrant), so
 * replaying a quarter already merged changes no row,
 * a restart after a stop or a lost executor re-runs at most the unfinished
   batch, which then merges to the same rows, and
-* the published table equals a batch load over the same quarters.
+* the published table equals a batch load over the same quarters, including
+  quarters that carry filing lines but no facts (their lines are merged with
+  the next batch).
 
 The stream's checkpoint records which files were processed; the stores are
 Parquet versions under a shared folder, never local disk.
@@ -48,6 +50,16 @@ class FactStore:
         self.spark = spark
         self.facts = VersionedTable(spark, os.path.join(root, "fact_versions"))
         self.filings = VersionedTable(spark, os.path.join(root, "filing_listings"))
+        self.quarters = VersionedTable(spark, os.path.join(root, "merged_submission_quarters"))
+
+    def merged_quarters(self) -> set[str]:
+        """Quarters whose filing lines are merged (one row per quarter, so small)."""
+        stored = self.quarters.read()
+        return set() if stored is None else {r["quarter"] for r in stored.collect()}
+
+    def mark_merged(self, quarters: set[str]) -> None:
+        done = sorted(self.merged_quarters() | set(quarters))
+        self.quarters.write(self.spark.createDataFrame([(q,) for q in done], "quarter string").coalesce(1))
 
     def merge(self, raw_submissions: DataFrame, raw_facts: DataFrame) -> None:
         """Merge raw filing and fact lines into the stores (idempotent)."""
@@ -81,11 +93,16 @@ def ingest_new_quarters(spark: SparkSession, landing: str, store_root: str, chec
     subs_path = os.path.join(landing, "submissions")
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        quarters = [r["quarter"] for r in batch.select("quarter").distinct().collect()]
-        if not quarters:
+        # Filing lines of every landed quarter not merged yet, plus those of the
+        # batch's own quarters (a replay); quarter lists are small.
+        batch_quarters = {r["quarter"] for r in batch.select("quarter").distinct().collect()}
+        landed = {r["quarter"] for r in spark.read.parquet(subs_path).select("quarter").distinct().collect()}
+        pending = (landed - store.merged_quarters()) | (batch_quarters & landed)
+        if not batch_quarters and not pending:
             return
-        subs = spark.read.parquet(subs_path).filter(F.col("quarter").isin(quarters))
+        subs = spark.read.parquet(subs_path).filter(F.col("quarter").isin(sorted(pending)))
         store.merge(subs, batch)
+        store.mark_merged(pending)
 
     stream = (spark.readStream.schema(RAW_FACT_SCHEMA)
               .option("maxFilesPerTrigger", files_per_batch)
