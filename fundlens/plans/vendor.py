@@ -28,10 +28,14 @@ CASH_FLOW_MEASURES = ["operating_cash_flow", "capital_expenditure", "free_cash_f
 
 
 def latest_fetch(statements: DataFrame) -> DataFrame:
-    """Rows of each ticker's latest fetch."""
-    w = Window.partitionBy("ticker")
-    return (statements.withColumn("_last", F.max("fetched_at").over(w))
-            .filter(F.col("fetched_at") == F.col("_last")).drop("_last"))
+    """Rows of each ticker's latest fetch.
+
+    The newest fetch time per ticker is an aggregate (combined map-side, one
+    row per ticker) joined back on (ticker, fetched_at), so a ticker with a
+    large share of all rows is never gathered into one task; the per-ticker
+    side is small and is broadcast when adaptive execution measures it so."""
+    last = statements.groupBy("ticker").agg(F.max("fetched_at").alias("fetched_at"))
+    return statements.join(last, ["ticker", "fetched_at"], "left_semi")
 
 
 def statement_status(statements: DataFrame, cap: int = 5) -> DataFrame:
@@ -66,8 +70,10 @@ def yearly_records(latest: DataFrame, cap: int) -> DataFrame:
     year; per statement and year the last record of the array wins."""
     recs = latest.filter(F.col("error_message").isNull() & (F.col("pos") < cap)).withColumn(
         "year", parse_year("calendar_year", "date")).filter(F.col("year").isNotNull())
-    w = Window.partitionBy("ticker", "statement", "year").orderBy(F.col("pos").desc())
-    return recs.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+    key = ["ticker", "statement", "year"]
+    payload = [c for c in recs.columns if c not in key]
+    last = recs.groupBy(*key).agg(F.max_by(F.struct(*payload), F.col("pos")).alias("_r"))
+    return last.select(*key, *[F.col("_r")[c].alias(c) for c in payload]).select(*recs.columns)
 
 
 def complete_tickers(latest: DataFrame, recs: DataFrame, required: list[str]) -> DataFrame:
