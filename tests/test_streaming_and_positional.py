@@ -73,3 +73,24 @@ def test_ticker_lists(spark, scratch):
     assert [r.symbol for r in read_ticker_list(spark, path).collect()] == ["AAPL", "MSFT", "BRK-B"]
     table = spark.createDataFrame([(" BRK.B",), ("MMM",), ("",), (None,)], "Symbol string")
     assert [r.symbol for r in ticker_list_from_table(table).collect()] == ["BRK-B", "MMM"]
+
+
+def test_scanner_pages(spark, scratch):
+    from fundlens.sources.scanner import read_scanner_pages, scanner_fundamentals
+    # made-up scanner response pages
+    with open(os.path.join(scratch, "page0.json"), "w", encoding="utf-8") as fh:
+        fh.write('{"totalCount": 3, "data": [{"s": "NYSE:AAA", "d": ["AAA", 10.5, 1000]},'
+                 ' {"d": ["NASDAQ:BBB", 3.0, 20]}, {"s": "AMEX:CCC", "d": []}]}')
+    with open(os.path.join(scratch, "fund0.json"), "w", encoding="utf-8") as fh:
+        fh.write('{"data": [{"s": "NYSE:AAA", "d": [[5.0, 4.0, null], [1.5, -2.0]]},'
+                 ' {"s": "NYSE:DDD", "d": ["n/a"]}]}')
+    with open(os.path.join(scratch, "bad.json"), "w", encoding="utf-8") as fh:
+        fh.write("<html>busy</html>")
+    items = read_scanner_pages(spark, os.path.join(scratch, "page0.json"))
+    got = [(r.item_pos, r.symbol, r["values"]) for r in items.orderBy("item_pos").collect()]
+    assert got == [(0, "NYSE:AAA", ["AAA", "10.5", "1000"]), (1, "NASDAQ:BBB", ["NASDAQ:BBB", "3.0", "20"]),
+                   (2, "AMEX:CCC", [])]
+    fund = {r.symbol: r for r in scanner_fundamentals(read_scanner_pages(spark, os.path.join(scratch, "fund0.json"))).collect()}
+    assert fund["NYSE:AAA"].ebitda_series == [5.0, 4.0, None] and fund["NYSE:AAA"].fcf_series == [1.5, -2.0]
+    assert fund["NYSE:DDD"].ebitda_series is None and fund["NYSE:DDD"].fcf_series is None
+    assert read_scanner_pages(spark, os.path.join(scratch, "bad.json")).count() == 0
