@@ -87,12 +87,13 @@ def chosen_concept_units(docs: DataFrame) -> DataFrame:
                     F.col("u.unit").alias("unit"), F.col("u.points").alias("points")))
 
 
-def annual_points(docs: DataFrame) -> DataFrame:
+def annual_points(docs: DataFrame, zero_as_null: bool = True) -> DataFrame:
     """Usable fiscal-year points of each chosen concept, with their array position.
 
     A point needs a non-empty form, fp 'FY', a fiscal year and a valid filing
     date.  Share counts are truncated to whole numbers and keep zero; other
-    values must parse and be non-zero."""
+    values must parse and, unless ``zero_as_null`` is False, be non-zero (a
+    reported zero is then treated as missing and a lower-ranked point wins)."""
     units = chosen_concept_units(docs)
     pts = units.select("cik", "concept", "concept_pos", "kind", "taxonomy", "tag", "unit",
                        F.posexplode("points").alias("point_pos", "p"))
@@ -100,7 +101,8 @@ def annual_points(docs: DataFrame) -> DataFrame:
     raw_val = F.col("p.val")
     share_val = parse_whole_number(raw_val).cast("decimal(38,10)")
     money_val = parse_decimal(raw_val, 38, 10)
-    value = F.when(F.col("kind") == "shares", share_val).otherwise(F.when(money_val != 0, money_val))
+    money = F.when(money_val != 0, money_val) if zero_as_null else money_val
+    value = F.when(F.col("kind") == "shares", share_val).otherwise(money)
     return (pts
             .filter(F.col("p.form").isNotNull() & (F.col("p.form") != "") & (F.col("p.fp") == "FY")
                     & F.col("p.fy").isNotNull())
@@ -111,22 +113,34 @@ def annual_points(docs: DataFrame) -> DataFrame:
             .filter(F.col("filed").isNotNull() & F.col("value").isNotNull()))
 
 
-def best_concept_facts(docs: DataFrame) -> DataFrame:
-    """The winning point per (cik, concept, fy)."""
-    pts = annual_points(docs)
-    rank = F.struct(F.col("form").isin(PRIMARY_ANNUAL_FORMS).alias("is_annual"), F.col("filed"),
-                    (-F.col("point_pos")).alias("neg_pos"))
+def best_concept_facts(docs: DataFrame, zero_as_null: bool = True, tie_break: str = "first_listed",
+                       annual_forms: list[str] | None = None) -> DataFrame:
+    """The winning point per (cik, concept, fy): a form in ``annual_forms``
+    (exactly 10-K or 20-F by default), then the latest filing date, then --
+    with ``tie_break="first_listed"`` -- the earlier position in the document.
+    Comparatives of one filing share fy and filing date, so the first listed
+    (often the oldest period) wins; ``tie_break="latest_end"`` prefers the
+    latest period end before the position."""
+    if tie_break not in ("first_listed", "latest_end"):
+        raise ValueError(f"unknown tie_break {tie_break!r}")
+    pts = annual_points(docs, zero_as_null)
+    forms = list(annual_forms or PRIMARY_ANNUAL_FORMS)
+    order = [F.col("form").isin(forms).alias("is_annual"), F.col("filed")]
+    if tie_break == "latest_end":
+        order.append(F.col("end_date").alias("end_date"))
+    rank = F.struct(*order, (-F.col("point_pos")).alias("neg_pos"))
     best = F.max_by(F.struct("taxonomy", "tag", "unit", "value", "form", "filed", "end_date", "accn"), rank)
     return (pts.groupBy("cik", "concept", "concept_pos", "kind", "fy").agg(best.alias("b"))
             .select("cik", "concept", "concept_pos", "kind", "fy", "b.*"))
 
 
-def best_annual_facts(docs: DataFrame) -> DataFrame:
+def best_annual_facts(docs: DataFrame, **choice) -> DataFrame:
     """Long form of the chosen annual facts: one row per (cik, tag, fy).
 
     Two concepts that share a candidate tag choose the same point, so the
-    concept with the lower catalogue position represents it."""
-    best = best_concept_facts(docs)
+    concept with the lower catalogue position represents it.  ``choice`` takes
+    the arguments of :func:`best_concept_facts`."""
+    best = best_concept_facts(docs, **choice)
     one = F.min_by(F.struct("unit", "value", "form", "filed", "end_date", "accn"), F.col("concept_pos"))
     return (best.groupBy("cik", "tag", "fy").agg(one.alias("b"))
             .select(F.col("cik").cast("bigint").alias("cik"), "tag", F.col("fy").cast("int").alias("fy"),
@@ -158,14 +172,15 @@ def free_cash_flow_minus(cfo: str, capex: str) -> Column:
     return (F.col(cfo) - F.col(capex)).cast("decimal(28,4)")
 
 
-def build_annual(docs: DataFrame, companies: DataFrame) -> DataFrame:
+def build_annual(docs: DataFrame, companies: DataFrame, **choice) -> DataFrame:
     """The annual panel: identity, metadata, all catalogue concepts and
     ``calculated_free_cash_flow`` for companies present in ``companies``
     (the cleaned ticker dimension: cik, ticker, company_name).
 
     company_name is the document's trimmed entity name unless blank or 'N/A',
-    else the dimension's name, else 'N/A'."""
-    wide = widen_annual(best_concept_facts(docs))
+    else the dimension's name, else 'N/A'.  ``choice`` takes the arguments of
+    :func:`best_concept_facts`."""
+    wide = widen_annual(best_concept_facts(docs, **choice))
     names = docs.select("cik", F.col("entity_name"))
     dim = companies.select("cik", F.col("ticker").alias("_ticker"), F.col("company_name").alias("_title"))
     entity = F.trim("entity_name")

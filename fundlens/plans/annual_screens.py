@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundlens.functions import cagr_percent, is_turnaround, total_growth_percent
@@ -25,11 +25,19 @@ def _window(panel: DataFrame, n: int, cols: list[str]) -> DataFrame:
     return with_latest_window(panel.select("cik", "year", *cols), n=n)
 
 
-def screen_steady_profit(panel: DataFrame, n: int = 5) -> DataFrame:
+def _years_present(require_values: bool) -> Column:
+    """Window completeness: every year has a row, and with ``require_values``
+    also a non-NULL net income (otherwise a NULL year still counts)."""
+    years = F.countDistinct(F.when(F.col("net_income_loss").isNotNull(), F.col("year"))) if require_values \
+        else F.countDistinct("year")
+    return years.alias("_years")
+
+
+def screen_steady_profit(panel: DataFrame, n: int = 5, require_values: bool = False) -> DataFrame:
     """Complete latest-n window whose minimum non-NULL net income is positive."""
     w = _window(panel, n, ["company_name", "net_income_loss"])
     agg = w.groupBy("cik").agg(
-        F.countDistinct("year").alias("_years"),
+        _years_present(require_values),
         F.min("net_income_loss").alias("min_income_in_window"),
         latest_value("company_name").alias("latest_company_name"))
     return (agg.filter((F.col("_years") == n) & (F.col("min_income_in_window") > 0))
@@ -67,14 +75,14 @@ def screen_positive_fcf(panel: DataFrame, n: int = 5, min_years: int = 3) -> Dat
 
 
 def screen_quality_growth(panel: DataFrame, n: int = 5, min_fcf_years: int = 3,
-                          factor: Decimal = GROWTH_FACTOR) -> DataFrame:
+                          factor: Decimal = GROWTH_FACTOR, require_values: bool = False) -> DataFrame:
     """Steady profit, income growth and mostly positive FCF together: complete
     window, minimum net income > 0, base (max-4) income > 0 and latest >= 1.15
     x base, and at least three positive-FCF rows."""
     w = _window(panel, n, ["ticker", "company_name", "net_income_loss", "calculated_free_cash_flow"])
     base_year = F.col("max_year") - (n - 1)
     agg = w.groupBy("cik").agg(
-        F.countDistinct("year").alias("_years"),
+        _years_present(require_values),
         latest_value("ticker").alias("latest_ticker"),
         latest_value("company_name").alias("latest_company_name"),
         F.max("max_year").cast("int").alias("latest_year_for_cik"),

@@ -89,46 +89,70 @@ def latest_fact_per_key(facts: DataFrame) -> DataFrame:
     return reduce_fact_versions(fact_versions(facts))
 
 
-def derived_fcf_facts(facts: DataFrame, capex_sign: int = 1) -> DataFrame:
+def derived_fcf_facts(facts: DataFrame, capex_sign: int = 1, pairing: str = "last_seen",
+                      filings: DataFrame | None = None) -> DataFrame:
     """Per filing and year(ddate) among 4-quarter facts: the last-seen CFO and
     the last-seen capex give a ``CalculatedFreeCashFlow`` fact of CFO + capex
-    (``capex_sign=-1`` subtracts instead), dated 31 December of that year."""
+    (``capex_sign=-1`` subtracts instead), dated 31 December of that year.
+
+    ``pairing="first_seen"`` takes the first-seen CFO and capex instead and
+    dates the fact at the filing's period when that lies in the same year
+    (``filings`` supplies adsh and period), else 31 December."""
+    if pairing not in ("last_seen", "first_seen"):
+        raise ValueError(f"unknown pairing {pairing!r}")
     annual = facts.filter(F.col("qtrs") == 4).select(
         "adsh", F.year("ddate").alias("year"), "tag", "value", "quarter", "line")
     seq = F.struct("quarter", "line")
+    pick = F.max_by if pairing == "last_seen" else F.min_by
     pairs = annual.filter(F.col("tag").isin(FCF_CFO_TAGS + FCF_CAPEX_TAGS)).groupBy("adsh", "year").agg(
-        F.max_by(F.when(F.col("tag").isin(FCF_CFO_TAGS), F.col("value")),
-                 F.when(F.col("tag").isin(FCF_CFO_TAGS), seq)).alias("cfo"),
-        F.max_by(F.when(F.col("tag").isin(FCF_CAPEX_TAGS), F.col("value")),
-                 F.when(F.col("tag").isin(FCF_CAPEX_TAGS), seq)).alias("capex"))
+        pick(F.when(F.col("tag").isin(FCF_CFO_TAGS), F.col("value")),
+             F.when(F.col("tag").isin(FCF_CFO_TAGS), seq)).alias("cfo"),
+        pick(F.when(F.col("tag").isin(FCF_CAPEX_TAGS), F.col("value")),
+             F.when(F.col("tag").isin(FCF_CAPEX_TAGS), seq)).alias("capex"))
+    year_end = F.make_date("year", F.lit(12), F.lit(31))
+    ddate = year_end
+    if pairing == "first_seen" and filings is not None:
+        pairs = pairs.join(filings.select("adsh", F.col("period").alias("_period")), "adsh", "left")
+        ddate = F.when(F.year("_period") == F.col("year"), F.col("_period")).otherwise(year_end)
     return pairs.filter(F.col("cfo").isNotNull() & F.col("capex").isNotNull()).select(
         "adsh", F.lit(DERIVED_FCF_TAG).alias("tag"), F.lit(DERIVED_VERSION).alias("version"),
-        F.make_date("year", F.lit(12), F.lit(31)).alias("ddate"), F.lit(4).alias("qtrs"),
+        ddate.alias("ddate"), F.lit(4).alias("qtrs"),
         F.lit("USD").alias("uom"),
         F.bround(F.col("cfo") + F.col("capex") * F.lit(capex_sign), 4).cast("decimal(28,4)").alias("value"),
         F.lit(None).cast("string").alias("coreg"), F.lit(DERIVED_FOOTNOTE).alias("footnote"))
 
 
-def fact_table(reduced: DataFrame, listings: DataFrame, capex_sign: int = 1) -> DataFrame:
+ANNUAL_FILING_FORMS = ["10-K", "10-K/A", "20-F", "20-F/A", "40-F", "40-F/A"]
+
+
+def fact_table(reduced: DataFrame, listings: DataFrame, capex_sign: int = 1, pairing: str = "last_seen",
+               forms: list[str] | None = None) -> DataFrame:
     """The published fact table from reduced fact versions and reduced
-    filing listings: reported facts plus derived FCF facts, with filing context."""
-    derived = derived_fcf_facts(reduced, capex_sign)
+    filing listings: reported facts plus derived FCF facts, with filing
+    context.  ``forms`` keeps only filings of those forms (for an annual-only
+    load, ``ANNUAL_FILING_FORMS``)."""
+    filings = filing_dimension_from(listings)
+    if forms is not None:
+        filings = filings.filter(F.col("form").isin(list(forms)))
+    derived = derived_fcf_facts(reduced, capex_sign, pairing, filings)
     reported = reduced.select("adsh", "tag", "version", "ddate", "qtrs", "uom", "value", "coreg", "footnote")
     both = reported.unionByName(derived)
-    return both.join(filing_dimension_from(listings), "adsh", "inner").select(*FACT_COLUMNS)
+    return both.join(filings, "adsh", "inner").select(*FACT_COLUMNS)
 
 
-def load_numeric_facts(raw_submissions: DataFrame, raw_facts: DataFrame, capex_sign: int = 1) -> DataFrame:
+def load_numeric_facts(raw_submissions: DataFrame, raw_facts: DataFrame, capex_sign: int = 1,
+                       pairing: str = "last_seen", forms: list[str] | None = None) -> DataFrame:
     """The keyed fact table from raw dump lines (see module docs).
 
     Facts keep durations 0, 1 and 4 in exactly 'USD'; facts of unknown
     filings are dropped.  CFO + capex follows the feed's convention of a
     negative capex; filers that report capex as a positive payment get an
-    overstated figure, and ``capex_sign=-1`` gives CFO - capex instead."""
+    overstated figure, and ``capex_sign=-1`` gives CFO - capex instead.
+    ``pairing`` and ``forms`` are those of :func:`fact_table`."""
     valid, _ = usable_facts(raw_facts)
     reduced = reduce_fact_versions(fact_versions(valid))
     listings = first_listing(filing_listings(raw_submissions))
-    return fact_table(reduced, listings, capex_sign)
+    return fact_table(reduced, listings, capex_sign, pairing, forms)
 
 
 def quarantined_facts(raw_facts: DataFrame) -> DataFrame:
@@ -147,14 +171,19 @@ def _concept_type(col: str) -> str:
     return "decimal(10,4)" if col.startswith("eps_") else PERIOD_MONEY
 
 
-def build_periods(facts: DataFrame, durations=(1, 4)) -> DataFrame:
+def build_periods(facts: DataFrame, durations=(1, 4), grain: str = "period") -> DataFrame:
     """One row per (cik, period end, duration) from the fact table.
 
     Facts with NULL in any grouping key are dropped.  Per filing, each tag
     takes its greatest taxonomy version; each concept takes its first present
     candidate tag.  When several filings report one period, the greatest adsh
-    supplies the whole row.  ``ebitda`` is operating income plus D&A;
-    ``calculated_fcf`` is CFO + capex when both exist."""
+    supplies the whole row; ``grain="filing"`` keeps one row per filing
+    instead (keyed on cik, period end, duration and adsh).  ``ebitda`` is
+    operating income plus D&A; ``calculated_fcf`` is CFO + capex when both
+    exist.  Only catalogue tags are read, so a year end that carries nothing
+    but the derived FCF fact gives no all-NULL row."""
+    if grain not in ("period", "filing"):
+        raise ValueError(f"unknown grain {grain!r}")
     tags = period_tags()
     keyed = facts.filter(F.col("qtrs").isin(list(durations)) & F.col("tag").isin(tags))
     for k in PERIOD_KEYS:
@@ -165,10 +194,13 @@ def build_periods(facts: DataFrame, durations=(1, 4)) -> DataFrame:
     tag_idx = {t: i for i, t in enumerate(tags)}
     concepts = {col: F.coalesce(*[F.col(f"t_{tag_idx[t]}") for t in cands]) for col, cands in PERIOD_CONCEPTS}
     rows = per_filing.select(*PERIOD_KEYS, *[c.alias(name) for name, c in concepts.items()])
-    payload = [c for c in rows.columns if c not in ("cik", "ddate", "qtrs")]
-    best = rows.groupBy("cik", "ddate", "qtrs").agg(
-        F.max_by(F.struct(*payload), F.col("adsh")).alias("w"))
-    w = best.select("cik", "ddate", "qtrs", "w.*")
+    if grain == "filing":
+        w = rows
+    else:
+        payload = [c for c in rows.columns if c not in ("cik", "ddate", "qtrs")]
+        best = rows.groupBy("cik", "ddate", "qtrs").agg(
+            F.max_by(F.struct(*payload), F.col("adsh")).alias("w"))
+        w = best.select("cik", "ddate", "qtrs", "w.*")
     money = {name: F.col(name).cast(_concept_type(name)) for name, _ in PERIOD_CONCEPTS}
     cfo = F.col("net_cash_provided_by_used_in_operating_activities")
     capex = F.col("capital_expenditure")
