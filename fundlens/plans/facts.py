@@ -126,15 +126,20 @@ ANNUAL_FILING_FORMS = ["10-K", "10-K/A", "20-F", "20-F/A", "40-F", "40-F/A"]
 
 
 def fact_table(reduced: DataFrame, listings: DataFrame, capex_sign: int = 1, pairing: str = "last_seen",
-               forms: list[str] | None = None) -> DataFrame:
+               forms: list[str] | None = None, lines: DataFrame | None = None) -> DataFrame:
     """The published fact table from reduced fact versions and reduced
     filing listings: reported facts plus derived FCF facts, with filing
     context.  ``forms`` keeps only filings of those forms (for an annual-only
-    load, ``ANNUAL_FILING_FORMS``)."""
+    load, ``ANNUAL_FILING_FORMS``).
+
+    The derived facts are paired from ``lines`` (valid fact lines) when
+    given, else from the reduced versions; the latest line of a tag group is
+    the same either way, and pairing from lines avoids planning the reduction
+    of every fact twice (only the few CFO and capex lines are shuffled)."""
     filings = filing_dimension_from(listings)
     if forms is not None:
         filings = filings.filter(F.col("form").isin(list(forms)))
-    derived = derived_fcf_facts(reduced, capex_sign, pairing, filings)
+    derived = derived_fcf_facts(reduced if lines is None else lines, capex_sign, pairing, filings)
     reported = reduced.select("adsh", "tag", "version", "ddate", "qtrs", "uom", "value", "coreg", "footnote")
     both = reported.unionByName(derived)
     return both.join(filings, "adsh", "inner").select(*FACT_COLUMNS)
@@ -152,7 +157,7 @@ def load_numeric_facts(raw_submissions: DataFrame, raw_facts: DataFrame, capex_s
     valid, _ = usable_facts(raw_facts)
     reduced = reduce_fact_versions(fact_versions(valid))
     listings = first_listing(filing_listings(raw_submissions))
-    return fact_table(reduced, listings, capex_sign, pairing, forms)
+    return fact_table(reduced, listings, capex_sign, pairing, forms, lines=valid)
 
 
 def quarantined_facts(raw_facts: DataFrame) -> DataFrame:
