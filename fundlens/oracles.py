@@ -9,6 +9,7 @@ without re-implementing a procedural rule have no entry.
 from __future__ import annotations
 
 from fundlens.plans import annual_sql as a
+from fundlens.plans import bulk_sql as b
 from fundlens.plans import facts_sql as f
 from fundlens.plans import listings_sql as l
 from fundlens.plans import matrix_sql as m
@@ -48,4 +49,6 @@ ORACLE_SQL: dict[str, str] = {
     "stale_tickers": v.STALE_TICKERS_SQL,
     "screen_series_arrays": l.SERIES_ARRAYS_SQL,
     "screen_ebitda_only": m.EBITDA_ONLY_SQL,
+    "flatten_company_facts": r.FLATTEN_COMPANY_FACTS_SQL,
+    "build_bulk_financials": b.BULK_FINANCIALS_SQL,
 }

@@ -55,3 +55,18 @@ SELECT cik, entity_name, CAST(len(facts) AS INTEGER) AS tag_count,
        CAST(coalesce((SELECT sum(len(u.points)) FROM (SELECT unnest(f.units) AS u FROM (SELECT unnest(facts) AS f))), 0) AS BIGINT) AS point_count
 FROM company_facts WHERE facts IS NOT NULL
 """
+
+FLATTEN_COMPANY_FACTS_SQL = """
+WITH f AS (SELECT cik, entity_name, unnest(facts) AS f FROM company_facts WHERE facts IS NOT NULL),
+u AS (SELECT cik, entity_name, f.taxonomy AS taxonomy, f.tag AS tag, f.label AS label, f.description AS description,
+             unnest(f.units) AS u FROM f),
+p AS (SELECT cik, entity_name, taxonomy, tag, label, description, u.unit AS unit, unnest(u.points) AS p,
+             generate_subscripts(u.points, 1) - 1 AS point_pos FROM u)
+SELECT lpad(CAST(cik AS VARCHAR), 10, '0') AS cik, coalesce(entity_name, 'N/A') AS entity_name, taxonomy, tag,
+       coalesce(label, '') AS label, coalesce(description, '') AS description, unit,
+       CAST(point_pos AS INTEGER) AS point_pos, CAST(try_strptime(trim(p."end"), '%Y-%m-%d') AS DATE) AS end_date,
+       try_cast(trim(p.val) AS DECIMAL(38,10)) AS value, p.accn AS accession_number, p.fy AS fiscal_year,
+       p.fp AS fiscal_period, p.form AS form, CAST(try_strptime(trim(p.filed), '%Y-%m-%d') AS DATE) AS filed_date,
+       p.frame AS frame
+FROM p
+"""
