@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from fundlens.plans import annual_sql as a
 from fundlens.plans import bulk_sql as b
+from fundlens.plans import filing_reports_sql as fr
 from fundlens.plans import facts_sql as f
 from fundlens.plans import listings_sql as l
 from fundlens.plans import matrix_sql as m
@@ -51,4 +52,5 @@ ORACLE_SQL: dict[str, str] = {
     "screen_ebitda_only": m.EBITDA_ONLY_SQL,
     "flatten_company_facts": r.FLATTEN_COMPANY_FACTS_SQL,
     "build_bulk_financials": b.BULK_FINANCIALS_SQL,
+    "build_filing_reports": fr.FILING_REPORTS_SQL,
 }
