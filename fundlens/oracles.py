@@ -53,4 +53,5 @@ ORACLE_SQL: dict[str, str] = {
     "flatten_company_facts": r.FLATTEN_COMPANY_FACTS_SQL,
     "build_bulk_financials": b.BULK_FINANCIALS_SQL,
     "build_filing_reports": fr.FILING_REPORTS_SQL,
+    "reconcile_facts": f.RECONCILE_SQL,
 }

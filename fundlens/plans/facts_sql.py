@@ -47,3 +47,30 @@ SELECT n.adsh, n.tag, n.version, CAST(try_strptime(n.ddate, '%Y%m%d') AS DATE) A
 FROM numeric_facts n JOIN first_listing s ON n.adsh = s.adsh AND n.quarter = s.quarter
 WHERE n.tag IS NOT NULL AND try_strptime(n.ddate, '%Y%m%d') IS NOT NULL AND n.qtrs IS NOT NULL
 """
+
+_KEY = ["adsh", "tag", "version", "ddate", "qtrs", "uom"]
+
+RECONCILE_SQL = f"""
+WITH first_listing AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY adsh ORDER BY quarter, line) AS rn
+                 FROM submissions WHERE cik IS NOT NULL) WHERE rn = 1),
+extract AS (
+  SELECT n.adsh, n.tag, n.version, CAST(try_strptime(n.ddate, '%Y%m%d') AS DATE) AS ddate, n.qtrs, n.uom,
+         CAST(round_even(try_cast(trim(n.value) AS DECIMAL(38,10)), 4) AS DECIMAL(28,4)) AS value, n.quarter, n.line
+  FROM numeric_facts n JOIN first_listing s ON n.adsh = s.adsh AND n.quarter = s.quarter
+  WHERE n.tag IS NOT NULL AND try_strptime(n.ddate, '%Y%m%d') IS NOT NULL AND n.qtrs IS NOT NULL),
+l AS (SELECT *, true AS present FROM extract
+      QUALIFY row_number() OVER (PARTITION BY {", ".join(_KEY)} ORDER BY quarter DESC, line DESC) = 1),
+r AS (SELECT *, true AS present FROM ({FACT_TABLE_SQL})),
+j AS (
+  SELECT {", ".join(f"l.{k} AS l_{k}, r.{k} AS r_{k}" for k in _KEY)},
+         l.present AS l_present, r.present AS r_present, l.value AS left_value, r.value AS right_value
+  FROM l FULL OUTER JOIN r ON {" AND ".join(f"l.{k} IS NOT DISTINCT FROM r.{k}" for k in _KEY)}),
+sided AS (
+  SELECT {", ".join(f"CASE WHEN l_present THEN l_{k} ELSE r_{k} END AS {k}" for k in _KEY)},
+         CASE WHEN r_present IS NULL THEN 'left_only' WHEN l_present IS NULL THEN 'right_only'
+              WHEN left_value IS DISTINCT FROM right_value THEN 'mismatch' END AS side,
+         left_value, right_value
+  FROM j)
+SELECT * FROM sided WHERE side IS NOT NULL
+"""
