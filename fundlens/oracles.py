@@ -54,4 +54,5 @@ ORACLE_SQL: dict[str, str] = {
     "build_bulk_financials": b.BULK_FINANCIALS_SQL,
     "build_filing_reports": fr.FILING_REPORTS_SQL,
     "reconcile_facts": f.RECONCILE_SQL,
+    "build_vendor_annual": v.VENDOR_ANNUAL_SQL,
 }

@@ -29,3 +29,49 @@ FROM latest l, as_of
 GROUP BY l.ticker, as_of.t
 HAVING max(l.fetched_at) <= as_of.t - INTERVAL 24 HOUR OR bool_or(l.error_message IS NOT NULL)
 """
+
+
+def _money(c: str, alias: str | None = None) -> str:
+    return f"CAST(CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS DECIMAL(28,4)) AS {alias or c}"
+
+
+def _year(text: str) -> str:
+    return f"TRY_CAST(trunc(TRY_CAST({text} AS DOUBLE)) AS INTEGER)"
+
+
+VENDOR_ANNUAL_SQL = LATEST_FETCH_CTE + f"""
+, errors AS (SELECT DISTINCT ticker FROM latest WHERE error_message IS NOT NULL),
+dated AS (
+  SELECT *, coalesce({_year("trim(calendar_year)")}, {_year("split_part(trim(date), '-', 1)")}) AS y
+  FROM latest WHERE error_message IS NULL AND pos < 5),
+yearly AS (
+  SELECT * EXCLUDE (y), y AS year FROM dated WHERE y > 0
+  QUALIFY row_number() OVER (PARTITION BY ticker, statement, y ORDER BY pos DESC) = 1),
+complete AS (
+  SELECT ticker FROM yearly WHERE statement IN ('income', 'balance', 'cash_flow')
+  GROUP BY ticker HAVING count(DISTINCT statement) = 3
+  EXCEPT SELECT ticker FROM errors),
+recs AS (SELECT * FROM yearly WHERE ticker IN (SELECT ticker FROM complete)),
+inc AS (
+  SELECT ticker, year, {_money("revenue")}, {_money("gross_profit")}, {_money("operating_income")},
+         {_money("net_income")}, {_money("ebitda")}, {_money("depreciation_and_amortization", "da_is")},
+         coalesce(filling_date, date) AS report, reported_currency AS currency
+  FROM recs WHERE statement = 'income'),
+cfs AS (
+  SELECT ticker, year, {_money("operating_cash_flow")}, {_money("capital_expenditure")}, {_money("free_cash_flow")},
+         {_money("dividends_paid")}, {_money("depreciation_and_amortization", "da_cf")}
+  FROM recs WHERE statement = 'cash_flow'),
+bal AS (SELECT ticker, year, {_money("total_assets")} FROM recs WHERE statement = 'balance'),
+ic AS (
+  SELECT coalesce(i.ticker, c.ticker) AS ticker, coalesce(i.year, c.year) AS year,
+         i.revenue, i.gross_profit, i.operating_income, i.net_income, i.ebitda, i.da_is, i.report, i.currency,
+         c.operating_cash_flow, c.capital_expenditure, c.free_cash_flow, c.dividends_paid, c.da_cf
+  FROM inc i FULL OUTER JOIN cfs c ON i.ticker = c.ticker AND i.year = c.year)
+SELECT coalesce(ic.ticker, b.ticker) AS ticker, CAST(coalesce(ic.year, b.year) AS INTEGER) AS year, ic.revenue,
+       CAST(NULL AS DECIMAL(28,4)) AS cost_of_revenue, ic.gross_profit, ic.operating_income, ic.net_income, ic.ebitda,
+       b.total_assets, ic.operating_cash_flow, ic.capital_expenditure, ic.free_cash_flow, ic.dividends_paid,
+       coalesce(ic.da_cf, ic.da_is) AS depreciation_amortization,
+       CAST(try_strptime(trim(ic.report), '%Y-%m-%d') AS DATE) AS report_date, ic.currency,
+       'FMP_Direct_Annual' AS source_api
+FROM ic FULL OUTER JOIN bal b ON ic.ticker = b.ticker AND ic.year = b.year
+"""
