@@ -55,4 +55,5 @@ ORACLE_SQL: dict[str, str] = {
     "build_filing_reports": fr.FILING_REPORTS_SQL,
     "reconcile_facts": f.RECONCILE_SQL,
     "build_vendor_annual": v.VENDOR_ANNUAL_SQL,
+    "screen_annual_financials": v.ANNUAL_FINANCIALS_SCREEN_SQL,
 }

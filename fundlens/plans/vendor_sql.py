@@ -75,3 +75,34 @@ SELECT coalesce(ic.ticker, b.ticker) AS ticker, CAST(coalesce(ic.year, b.year) A
        'FMP_Direct_Annual' AS source_api
 FROM ic FULL OUTER JOIN bal b ON ic.ticker = b.ticker AND ic.year = b.year
 """
+
+_CAGR = "(pow(CAST(latest AS DOUBLE) / CAST(earliest AS DOUBLE), 1.0 / 4) - 1) * 100"
+
+ANNUAL_FINANCIALS_SCREEN_SQL = f"""
+WITH annual AS ({VENDOR_ANNUAL_SQL}),
+as_of AS (SELECT year(max(fetched_at)) AS y FROM vendor_statements),
+recent AS (SELECT a.* FROM annual a, as_of WHERE a.year >= as_of.y - 6),
+shares AS (SELECT ticker, avg(CASE WHEN free_cash_flow IS NULL THEN 1 ELSE 0 END) AS null_share
+           FROM recent GROUP BY ticker),
+series AS (
+  SELECT r.ticker, r.year, r.ebitda,
+         CASE WHEN s.null_share > 0.5 THEN r.operating_cash_flow + coalesce(r.capital_expenditure, 0)
+              ELSE r.free_cash_flow END AS fcf
+  FROM recent r JOIN shares s USING (ticker)),
+last5 AS (SELECT * FROM series WHERE ebitda IS NOT NULL AND fcf IS NOT NULL
+          QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY year DESC) <= 5),
+agg AS (
+  SELECT ticker, count(*) AS n, count(*) FILTER (WHERE ebitda > 0) AS positive_ebitda_years,
+         count(*) FILTER (WHERE fcf > 0) AS positive_fcf_years, arg_max(ebitda, year) AS latest,
+         arg_min(ebitda, year) AS earliest, max(year) AS last_data_year
+  FROM last5 GROUP BY ticker),
+scored AS (
+  SELECT *, CASE WHEN earliest > 0 AND latest > 0 THEN {_CAGR} END AS ebitda_cagr_percent,
+         coalesce(earliest <= 0 AND latest > 0, false) AS is_ebitda_turnaround
+  FROM agg)
+SELECT ticker, positive_ebitda_years, positive_fcf_years, ebitda_cagr_percent, is_ebitda_turnaround,
+       CAST(n AS INTEGER) AS years_analyzed, CAST(last_data_year AS INTEGER) AS last_data_year
+FROM scored
+WHERE n = 5 AND positive_ebitda_years >= 4 AND positive_fcf_years >= 3
+  AND (is_ebitda_turnaround OR ebitda_cagr_percent >= 15)
+"""
