@@ -56,4 +56,7 @@ ORACLE_SQL: dict[str, str] = {
     "reconcile_facts": f.RECONCILE_SQL,
     "build_vendor_annual": v.VENDOR_ANNUAL_SQL,
     "screen_annual_financials": v.ANNUAL_FINANCIALS_SCREEN_SQL,
+    "summarize_statements": v.STATEMENT_SUMMARY_SQL,
+    "screen_summary": v.SUMMARY_SCREEN_SQL,
+    "screen_report": v.SCREEN_REPORT_SQL,
 }

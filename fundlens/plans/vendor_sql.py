@@ -106,3 +106,88 @@ FROM scored
 WHERE n = 5 AND positive_ebitda_years >= 4 AND positive_fcf_years >= 3
   AND (is_ebitda_turnaround OR ebitda_cagr_percent >= 15)
 """
+
+
+def _num(c: str, alias: str) -> str:
+    return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {alias}"
+
+
+def _ok(expr: str, alias: str) -> str:
+    return f"CASE WHEN msg IS NULL THEN {expr} END AS {alias}"
+
+
+STATEMENT_SUMMARY_SQL = LATEST_FETCH_CTE + f"""
+, dated AS (
+  SELECT *, coalesce({_year("trim(calendar_year)")}, {_year("split_part(trim(date), '-', 1)")}) AS y
+  FROM latest WHERE error_message IS NULL AND pos < 7),
+recs AS (
+  SELECT * EXCLUDE (y), y AS year FROM dated WHERE y > 0
+  QUALIFY row_number() OVER (PARTITION BY ticker, statement, y ORDER BY pos DESC) = 1),
+api_errors AS (
+  SELECT ticker, 'Vendor API did not return lists. Error: ' || min(error_message) AS e
+  FROM latest WHERE error_message IS NOT NULL AND statement IN ('income', 'cash_flow') GROUP BY ticker),
+have AS (SELECT ticker, count(DISTINCT statement) AS n FROM recs WHERE statement IN ('income', 'cash_flow')
+         GROUP BY ticker),
+inc AS (SELECT ticker, year, {_num("ebitda", "rep")}, {_num("operating_income", "oi")},
+               {_num("depreciation_and_amortization", "da_is")} FROM recs WHERE statement = 'income'),
+cfs AS (SELECT ticker, year, {_num("operating_cash_flow", "cfo")}, {_num("capital_expenditure", "capex")},
+               {_num("depreciation_and_amortization", "da_cf")} FROM recs WHERE statement = 'cash_flow'),
+inc_modes AS (SELECT ticker, count(rep) > 0 AS rep_mode, count(da_is) > 0 AS da_is_mode FROM inc GROUP BY ticker),
+cf_modes AS (SELECT ticker, count(cfo) > 0 AND count(capex) > 0 AS fcf_ok FROM cfs GROUP BY ticker),
+joined AS (
+  SELECT coalesce(i.ticker, c.ticker) AS ticker, coalesce(i.year, c.year) AS year, i.rep, i.oi, i.da_is,
+         c.cfo, c.capex, c.da_cf
+  FROM inc i FULL OUTER JOIN cfs c ON i.ticker = c.ticker AND i.year = c.year),
+series AS (
+  SELECT j.ticker, j.year,
+         CASE WHEN im.rep_mode THEN j.rep WHEN im.da_is_mode THEN j.oi + j.da_is ELSE j.oi + j.da_cf END AS ebitda,
+         CASE WHEN cm.fcf_ok THEN j.cfo + coalesce(j.capex, 0) END AS fcf
+  FROM joined j LEFT JOIN inc_modes im USING (ticker) LEFT JOIN cf_modes cm USING (ticker)),
+last5 AS (SELECT * FROM series WHERE ebitda IS NOT NULL AND fcf IS NOT NULL
+          QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY year DESC) <= 5),
+agg AS (
+  SELECT ticker, count(*) AS n, max(year) AS latest_year, min(year) AS earliest_year,
+         count(*) FILTER (WHERE ebitda > 0) AS pos_ebitda, count(*) FILTER (WHERE fcf > 0) AS pos_fcf,
+         arg_max(ebitda, year) AS latest, arg_min(ebitda, year) AS earliest, arg_max(fcf, year) AS fcf_latest
+  FROM last5 GROUP BY ticker),
+tickers AS (
+  SELECT t.ticker, coalesce(a.e, CASE WHEN coalesce(h.n, 0) < 2 THEN 'Vendor returned empty statement list(s).' END)
+           AS error
+  FROM (SELECT DISTINCT ticker FROM vendor_statements) t
+  LEFT JOIN api_errors a USING (ticker) LEFT JOIN have h USING (ticker)),
+fin AS (
+  SELECT t.ticker, coalesce(t.error, CASE WHEN coalesce(g.n, 0) < 5 THEN 'Insufficient valid data points.' END) AS msg,
+         g.latest_year, g.earliest_year, g.pos_ebitda, g.pos_fcf, g.latest, g.earliest, g.fcf_latest
+  FROM tickers t LEFT JOIN agg g USING (ticker))
+SELECT ticker, 5 AS data_period_years,
+       {_ok("CAST(latest_year AS INTEGER)", "latest_data_year")},
+       {_ok("CAST(earliest_year AS INTEGER)", "earliest_data_year")},
+       {_ok("CAST(pos_ebitda AS INTEGER)", "positive_ebitda_years_count")},
+       {_ok("CAST(pos_fcf AS INTEGER)", "positive_fcf_years_count")},
+       {_ok("CAST(latest AS DECIMAL(28,4))", "ebitda_latest")},
+       {_ok("CAST(earliest AS DECIMAL(28,4))", "ebitda_earliest")},
+       {_ok("CAST(fcf_latest AS DECIMAL(28,4))", "fcf_latest")},
+       {_ok("CASE WHEN earliest > 0 AND latest > 0 THEN " + _CAGR + " END", "ebitda_cagr_percent")},
+       {_ok("coalesce(earliest <= 0 AND latest > 0, false)", "is_ebitda_turnaround")},
+       msg IS NOT NULL AS data_fetch_error, 'FMP_Direct' AS source_api
+FROM fin
+"""
+
+SUMMARY_SCREEN_SQL = f"""
+SELECT ticker, latest_data_year, positive_ebitda_years_count, positive_fcf_years_count, ebitda_cagr_percent,
+       is_ebitda_turnaround
+FROM ({STATEMENT_SUMMARY_SQL}) s
+WHERE NOT data_fetch_error AND data_period_years = 5 AND positive_ebitda_years_count >= 3
+  AND positive_fcf_years_count >= 3 AND (coalesce(is_ebitda_turnaround, false) OR ebitda_cagr_percent >= 15)
+"""
+
+SCREEN_REPORT_SQL = f"""
+SELECT ticker,
+       CASE WHEN coalesce(is_ebitda_turnaround, false) THEN 'Turnaround'
+            WHEN ebitda_cagr_percent IS NULL THEN 'N/A'
+            ELSE printf('%.2f%%', ebitda_cagr_percent) END AS ebitda_growth,
+       CAST(positive_ebitda_years_count AS VARCHAR) || '/5' AS pos_ebitda_yrs,
+       CAST(positive_fcf_years_count AS VARCHAR) || '/5' AS pos_fcf_yrs,
+       CAST(latest_data_year AS INTEGER) AS latest_year
+FROM ({SUMMARY_SCREEN_SQL}) p
+"""
