@@ -50,6 +50,7 @@ ORACLE_SQL: dict[str, str] = {
     "stale_tickers": v.STALE_TICKERS_SQL,
     "screen_series_arrays": l.SERIES_ARRAYS_SQL,
     "screen_ebitda_only": m.EBITDA_ONLY_SQL,
+    "summarize_matrix": m.MATRIX_SUMMARY_SQL,
     "flatten_company_facts": r.FLATTEN_COMPANY_FACTS_SQL,
     "build_bulk_financials": b.BULK_FINANCIALS_SQL,
     "build_filing_reports": fr.FILING_REPORTS_SQL,
