@@ -30,22 +30,29 @@ c AS (
          CASE WHEN isnan(value) THEN NULL ELSE value END AS value
   FROM statement_matrix)"""
 
-_DA_RANK = "(CASE WHEN statement = 'income' THEN 0 ELSE 1 END) * 1000000 + label_pos"
-_IS_DA = "contains(lower(label), 'depreciation') AND statement IN ('income', 'cash_flow')"
+
+
+def _da_rank(p: str = "") -> str:
+    """Income labels before cash-flow labels, then label position."""
+    return f"(CASE WHEN {p}statement = 'income' THEN 0 ELSE 1 END) * 1000000 + {p}label_pos"
+
+
+def _is_da(p: str = "") -> str:
+    return f"contains(lower({p}label), 'depreciation') AND {p}statement IN ('income', 'cash_flow')"
+
 
 MATRIX_SUMMARY_SQL = f"""
 WITH {_CELLS},
 per_ticker AS (
   SELECT ticker,
          min(CASE WHEN statement = 'income' AND contains(lower(label), 'ebitda') THEN label_pos END) AS eb_pos,
-         min(CASE WHEN {_IS_DA} THEN {_DA_RANK} END) AS da_key,
+         min(CASE WHEN {_is_da()} THEN {_da_rank()} END) AS da_key,
          bool_or(statement = 'cash_flow' AND label = 'Free Cash Flow') AS fcf_mode
   FROM c GROUP BY ticker),
 flagged AS (
   SELECT c.ticker, c.period_end, c.value, t.eb_pos, t.fcf_mode,
          (c.statement = 'income' AND c.label_pos = t.eb_pos) AS is_eb,
-         ({_IS_DA.replace("label", "c.label").replace("statement", "c.statement")}
-          AND {_DA_RANK.replace("statement", "c.statement").replace("label_pos", "c.label_pos")} = t.da_key) AS is_da,
+         ({_is_da("c.")} AND {_da_rank("c.")} = t.da_key) AS is_da,
          (c.statement = 'income' AND c.label = 'Operating Income') AS is_oi,
          (c.statement = 'cash_flow' AND c.label = 'Free Cash Flow') AS is_fcf,
          (c.statement = 'cash_flow' AND c.label = 'Operating Cash Flow') AS is_ocf,
