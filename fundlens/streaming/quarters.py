@@ -4,20 +4,23 @@ Each quarter folder lands as ``<landing>/submissions/quarter=YYYYqN/`` and
 ``<landing>/numeric_facts/quarter=YYYYqN/`` (Parquet lines of ``sub.txt`` and
 ``num.txt``), submissions before facts.  A file stream over the fact files
 drives ``foreachBatch``: every micro-batch merges its fact lines and its
-quarters' filing lines into two versioned stores.
+quarters' filing lines into two stores partitioned by dump quarter.
 
-The merges are order-independent reductions (latest (quarter, line) wins for
-a fact, earliest for a filing and a co-registrant), so
+A batch re-reduces only the partitions of its own quarters (stored versions
+plus the new lines) and overwrites just those partitions, so its cost
+follows the batch, not the size of the store.  Publishing reduces all
+partitions once.  The reductions are order-independent (latest (quarter,
+line) wins for a fact, earliest for a filing and a co-registrant), so
 
-* replaying a quarter already merged changes no row,
+* replaying a quarter already merged rewrites its partitions with the same rows,
 * a restart after a stop or a lost executor re-runs at most the unfinished
   batch, which then merges to the same rows, and
 * the published table equals a batch load over the same quarters, including
   quarters that carry filing lines but no facts (their lines are merged with
   the next batch).
 
-The stream's checkpoint records which files were processed; the stores are
-Parquet versions under a shared folder, never local disk.
+The stream's checkpoint records which files were processed; the stores live
+under a shared folder, never on local disk.
 """
 
 from __future__ import annotations
@@ -32,6 +35,8 @@ from fundlens.operators.upsert import VersionedTable
 from fundlens.plans.facts import (VERSION_COLUMNS, fact_table, fact_versions, filing_listings, first_listing,
                                   reduce_fact_versions, usable_facts)
 
+LISTING_COLUMNS = ["adsh", "cik", "form", "period", "fy", "fp", "quarter", "line"]
+
 RAW_FACT_SCHEMA = T.StructType([
     T.StructField("adsh", T.StringType()), T.StructField("tag", T.StringType()),
     T.StructField("version", T.StringType()), T.StructField("coreg", T.StringType()),
@@ -42,14 +47,45 @@ RAW_FACT_SCHEMA = T.StructType([
 ])
 
 
+class QuarterPartitions:
+    """A Parquet table partitioned by ``quarter`` whose partitions are
+    replaced one quarter at a time (dynamic partition overwrite)."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def exists(self) -> bool:
+        """True once a partition has been committed; the staging folder of an
+        unfinished first write does not count (partitions move in at commit)."""
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(self.path)
+        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(p):
+            return False
+        return any(st.isDirectory() and st.getPath().getName().startswith("quarter=") for st in fs.listStatus(p))
+
+    def read(self, quarters: list[str] | None = None) -> DataFrame | None:
+        if not self.exists():
+            return None
+        df = self.spark.read.parquet(self.path)
+        return df if quarters is None else df.filter(F.col("quarter").isin(quarters))
+
+    def replace(self, rows: DataFrame) -> None:
+        """Overwrite the partitions of the quarters present in ``rows``."""
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("quarter").parquet(self.path))
+
+
 class FactStore:
     """The fact table's two merge stores under ``root``: reduced fact versions
-    and reduced filing listings.  ``table()`` publishes the fact table."""
+    and reduced filing listings, both partitioned by dump quarter.
+    ``table()`` publishes the fact table."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.facts = VersionedTable(spark, os.path.join(root, "fact_versions"))
-        self.filings = VersionedTable(spark, os.path.join(root, "filing_listings"))
+        self.facts = QuarterPartitions(spark, os.path.join(root, "fact_versions"))
+        self.filings = QuarterPartitions(spark, os.path.join(root, "filing_listings"))
         self.quarters = VersionedTable(spark, os.path.join(root, "merged_submission_quarters"))
 
     def merged_quarters(self) -> set[str]:
@@ -61,26 +97,28 @@ class FactStore:
         done = sorted(self.merged_quarters() | set(quarters))
         self.quarters.write(self.spark.createDataFrame([(q,) for q in done], "quarter string").coalesce(1))
 
-    def merge(self, raw_submissions: DataFrame, raw_facts: DataFrame) -> None:
-        """Merge raw filing and fact lines into the stores (idempotent)."""
-        listings = filing_listings(raw_submissions)
-        stored_l = self.filings.read()
+    def merge(self, raw_submissions: DataFrame, raw_facts: DataFrame, quarters: list[str]) -> None:
+        """Merge raw filing and fact lines of ``quarters`` into the stores (idempotent)."""
+        listings = filing_listings(raw_submissions).select(*LISTING_COLUMNS)
+        stored_l = self.filings.read(quarters)
         if stored_l is not None:
-            listings = stored_l.select(*listings.columns).unionByName(listings)
-        self.filings.write(first_listing(listings))
+            listings = stored_l.select(*LISTING_COLUMNS).unionByName(listings)
+        self.filings.replace(first_listing(listings))
 
         valid, _ = usable_facts(raw_facts)
-        versions = fact_versions(valid)
-        stored_f = self.facts.read()
+        versions = fact_versions(valid).select(*VERSION_COLUMNS)
+        stored_f = self.facts.read(quarters)
         if stored_f is not None:
-            versions = stored_f.select(*VERSION_COLUMNS).unionByName(versions.select(*VERSION_COLUMNS))
-        self.facts.write(reduce_fact_versions(versions))
+            versions = stored_f.select(*VERSION_COLUMNS).unionByName(versions)
+        self.facts.replace(reduce_fact_versions(versions))
 
     def table(self) -> DataFrame | None:
+        """The fact table: one reduction over all quarter partitions."""
         facts, filings = self.facts.read(), self.filings.read()
         if facts is None or filings is None:
             return None
-        return fact_table(facts, filings)
+        return fact_table(reduce_fact_versions(facts.select(*VERSION_COLUMNS)),
+                          first_listing(filings.select(*LISTING_COLUMNS)))
 
 
 def ingest_new_quarters(spark: SparkSession, landing: str, store_root: str, checkpoint: str,
@@ -100,8 +138,9 @@ def ingest_new_quarters(spark: SparkSession, landing: str, store_root: str, chec
         pending = (landed - store.merged_quarters()) | (batch_quarters & landed)
         if not batch_quarters and not pending:
             return
+        quarters = sorted(pending | batch_quarters)
         subs = spark.read.parquet(subs_path).filter(F.col("quarter").isin(sorted(pending)))
-        store.merge(subs, batch)
+        store.merge(subs, batch, quarters)
         store.mark_merged(pending)
 
     stream = (spark.readStream.schema(RAW_FACT_SCHEMA)

@@ -36,10 +36,15 @@ def test_stream_equals_batch_and_restart_changes_nothing(spark, data_dir, scratc
     expected = _rows(load_numeric_facts(subs, nums))
     assert _rows(full) == expected
 
-    # a restart with nothing new leaves the published table as it was
-    versions = FactStore(spark, store).facts.versions()
+    # a restart with nothing new runs no batch and leaves the published table as it was
+    q = ingest_new_quarters(spark, landing, store, ckpt, files_per_batch=1000)
+    q.awaitTermination()
+    assert all(p["numInputRows"] == 0 for p in q.recentProgress)
+    assert _rows(FactStore(spark, store).table()) == expected
+
+    # replaying a quarter already merged (its files land again) changes no fact row
+    land_quarters(subs, nums, landing, first[:1])
     ingest_new_quarters(spark, landing, store, ckpt, files_per_batch=1000).awaitTermination()
-    assert FactStore(spark, store).facts.versions() == versions
     assert _rows(FactStore(spark, store).table()) == expected
 
 
