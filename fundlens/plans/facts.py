@@ -193,11 +193,15 @@ def build_periods(facts: DataFrame, durations=(1, 4), grain: str = "period") ->
     keyed = facts.filter(F.col("qtrs").isin(list(durations)) & F.col("tag").isin(tags))
     for k in PERIOD_KEYS:
         keyed = keyed.filter(F.col(k).isNotNull())
-    per_tag = [F.max_by(F.col("value"), F.when(F.col("tag") == t, F.col("version"))).alias(f"t_{i}")
-               for i, t in enumerate(tags)]
-    per_filing = keyed.groupBy(*PERIOD_KEYS).agg(*per_tag)
-    tag_idx = {t: i for i, t in enumerate(tags)}
-    concepts = {col: F.coalesce(*[F.col(f"t_{tag_idx[t]}") for t in cands]) for col, cands in PERIOD_CONCEPTS}
+    # One shuffle on the filing-period key serves both steps: the greatest
+    # version per tag, then the tags of a filing period gathered into a map.
+    # A filing period holds at most one row per catalogue tag and version, so
+    # neither step can grow with the market.
+    per_tag = (keyed.repartition(*PERIOD_KEYS)
+               .groupBy(*PERIOD_KEYS, "tag").agg(F.max_by("value", "version").alias("value")))
+    per_filing = per_tag.groupBy(*PERIOD_KEYS).agg(
+        F.map_from_entries(F.collect_list(F.struct("tag", "value"))).alias("_v"))
+    concepts = {col: F.coalesce(*[F.col("_v")[t] for t in cands]) for col, cands in PERIOD_CONCEPTS}
     rows = per_filing.select(*PERIOD_KEYS, *[c.alias(name) for name, c in concepts.items()])
     if grain == "filing":
         w = rows
