@@ -11,6 +11,10 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A join side is broadcast only when its planned or measured size is at
+    # most 10 MB (company and filing dimensions); larger sides sort-merge.
+    "spark.sql.autoBroadcastJoinThreshold": "10485760",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10485760",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
