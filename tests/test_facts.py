@@ -72,3 +72,35 @@ def test_extract_and_reconcile(spark):
     assert rec[("CalculatedFreeCashFlow", 4, "USD")] == "right_only"
     assert rec[("EarningsPerShareBasic", 4, "USD/shares")] == "left_only"
     assert rec[("Revenues", 4, "USD")] == "mismatch"
+
+
+FACTS = "adsh string, tag string, version string, ddate date, qtrs int, uom string, value decimal(28,4), " \
+        "coreg string, footnote string, cik bigint, form string, period date, fy int, fp string"
+
+
+def test_build_periods_versions_candidates_and_filings(spark):
+    import datetime as dt
+    end = dt.date(2020, 12, 31)
+
+    def fact(adsh, cik, tag, version, value):
+        return (adsh, tag, version, end, 4, "USD", Decimal(value), None, None, cik, "10-K", end, 2020, "FY")
+
+    rows = [
+        fact("0001", 1, "Revenues", "us-gaap/2019", "10"),
+        fact("0001", 1, "Revenues", "us-gaap/2020", "11"),                       # greater version wins
+        fact("0002", 2, "SalesRevenueNet", "us-gaap/2020", "21"),
+        fact("0002", 2, "RevenueFromContractWithCustomerExcludingAssessedTax", "us-gaap/2020", "20"),
+        fact("0003", 3, "Revenues", "us-gaap/2020", "30"),
+        fact("0004", 3, "Revenues", "us-gaap/2020", "31"),                       # same period, greater adsh
+        fact("0004", 3, "NetIncomeLoss", "us-gaap/2020", "5"),
+        fact("0004", 3, "NetIncomeLoss", "us-gaap/2020", "5"),                   # repeated row
+        fact("0005", 4, "UnknownTag", "us-gaap/2020", "99"),                     # no catalogue tag: no row
+    ]
+    facts = spark.createDataFrame(rows, FACTS)
+    out = {r.cik: r for r in fx.build_periods(facts).collect()}
+    assert set(out) == {1, 2, 3}
+    assert out[1].revenue == Decimal("11.00")
+    assert out[2].revenue == Decimal("20.00")          # first candidate tag in catalogue order
+    assert out[3].adsh == "0004" and out[3].revenue == Decimal("31.00") and out[3].net_income_loss == Decimal("5.00")
+    again = fx.build_periods(facts.repartition(3))
+    assert again.exceptAll(fx.build_periods(facts)).count() == 0
