@@ -62,15 +62,15 @@ def linked_groups(members: DataFrame, verified: Callable[[DataFrame], DataFrame]
     of copies is connected by that, at one comparison a member.  Only nodes of one
     bucket that are still apart are then compared with each other, so no link is
     lost and groups that are already connected cost nothing more."""
-    nodes = F.struct("node", "mark")
-    least = members.groupBy("bucket").agg(F.min(nodes).alias("least"), F.max("node").alias("last")).where(
-        "least.node < last").select("bucket", "least")
-    shared = materialised(members.join(least, "bucket"))
+    crowded = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
+    together = materialised(members.join(crowded, "bucket"))
+    least = together.groupBy("bucket").agg(F.min(F.struct("node", "mark")).alias("least"))
+    shared = together.join(least, "bucket")
     stars = shared.where((F.col("node") > F.col("least.node")) & near(F.col("mark"), F.col("least.mark"))).select(
         F.col("least.node").alias("a"), F.col("node").alias("b")).distinct()
     links = materialised(verified(stars))
     groups = connected_components(links)
-    apart = shared.drop("least").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    apart = together.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = apart.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
         "low < high").select("bucket")
     apart = apart.join(mixed, "bucket")
