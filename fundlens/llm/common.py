@@ -30,9 +30,15 @@ def checkpoint_folder(spark: SparkSession) -> str:
 def materialised(df: DataFrame) -> DataFrame:
     """``df`` computed once and stored in the checkpoint folder.
 
-    The stored copy survives lost executors and cuts the lineage of loops."""
-    checkpoint_folder(df.sparkSession)
-    return df.checkpoint()
+    The stored copy survives lost executors and cuts the lineage of loops.  Spark
+    deletes the shuffle files behind it when the driver collects its garbage, which is
+    asked for here, so that a long job needs the disk of one step and not of all."""
+    session = df.sparkSession
+    checkpoint_folder(session)
+    stored = df.checkpoint()
+    del df
+    session.sparkContext._jvm.System.gc()
+    return stored
 
 
 def text_of(column: str = "text") -> Column:

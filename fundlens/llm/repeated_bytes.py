@@ -11,7 +11,8 @@ To compare positions of all documents without shuffling every one, each string
 is represented by its least 32-byte bucket.  Neighbouring strings mostly share it, so
 they travel as one run.  Equal strings have equal representatives, wherever they
 stand.  Runs alone in their bucket are finished; runs that are equal as a whole
-need one member; only what is left is refined string by string.
+need one member; the others are refined by the 32 bytes before and after the
+representative, and only what still shares a bucket is refined string by string.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ Q = 32
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 _PART = 1 << 20  # bytes of one text held as numbers at a time
 _ROWS = 200_000  # about as many rows are handed to Spark at a time
-_RUNS = "bucket long, run long, start int, n int"
+_RUN = {"bucket": "long", "run": "long", "left": "int", "right": "int", "start": "int", "n": "int"}
 
 
 def _refined(earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
@@ -61,7 +62,10 @@ def string_buckets(buckets: np.ndarray, starts: np.ndarray, length: int) -> np.n
 
 
 def runs_of(data: bytes, length: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Runs of strings with one representative: its bucket, the run's own bucket, start and number."""
+    """Runs of strings with one representative, in the columns of ``_RUN``.
+
+    bucket is the representative's, run the whole run's; left and right belong to the
+    64 bytes that end with the representative or begin with it."""
     for offset in range(0, max(0, len(data) - length + 1), _PART):
         buckets = q_buckets(np.frombuffer(data, np.uint8, min(len(data) - offset, _PART + length - 1), offset))
         places = np.arange(len(buckets), dtype=np.uint64)
@@ -76,7 +80,13 @@ def runs_of(data: bytes, length: int) -> Iterator[tuple[np.ndarray, ...]]:
         ends = np.append(starts[1:], len(chosen))
         run = _refined(string_buckets(buckets, starts, length), string_buckets(buckets, ends - 1, length))
         run = _refined(run, (ends - starts).astype(np.uint64))
-        yield (buckets[chosen[starts]].view(np.int64), run.view(np.int64), (starts + offset).astype(np.int32),
+        at = chosen[starts]
+        left = _refined(buckets[np.maximum(at - Q, 0)], buckets[at])
+        right = _refined(buckets[at], buckets[np.minimum(at + Q, len(buckets) - 1)])
+        # Where the text has no such 64 bytes, the run's own bucket stands in, which no other run shares.
+        left, right = np.where(at >= Q, left, run), np.where(at + Q < len(buckets), right, run)
+        yield (buckets[at].view(np.int64), run.view(np.int64), left.astype(np.uint32).view(np.int32),
+               right.astype(np.uint32).view(np.int32), (starts + offset).astype(np.int32),
                (ends - starts).astype(np.int32))
 
 
@@ -108,20 +118,26 @@ def repeated_strings(docs: DataFrame, length: int = 100) -> DataFrame:
                     parts.append(part)
                     n += len(part[0])
                 if n > _ROWS:
-                    yield _frame(ids, parts, ["bucket", "run", "start", "n"])
+                    yield _frame(ids, parts, [*_RUN])
                     ids, parts, n = [], [], 0
             if parts:
-                yield _frame(ids, parts, ["bucket", "run", "start", "n"])
+                yield _frame(ids, parts, [*_RUN])
 
     place = F.struct("key", "version", "start")
-    found = docs.mapInPandas(runs, f"key long, version long, {_RUNS}")
+    found = docs.mapInPandas(runs, "key long, version long, " + ", ".join(f"{name} {kind}" for name, kind in _RUN.items()))
     shared = found.groupBy("bucket").agg(F.count("*").alias("times")).where("times > 1").select("bucket")
     found = materialised(found.join(shared, "bucket"))
     first = found.groupBy("bucket", "run").agg(F.min(place).alias("first"))
     again = found.join(first, ["bucket", "run"]).where(place != F.col("first")).select("key", "version", "start", "n")
 
     several = first.groupBy("bucket").agg(F.count("*").alias("runs")).where("runs > 1").select("bucket")
-    open_runs = found.join(first.join(several, "bucket"), ["bucket", "run"]).where(place == F.col("first"))
+    open_runs = materialised(found.join(first.join(several, "bucket"), ["bucket", "run"]).where(place == F.col("first"))
+                             .drop("first"))
+    # Of a string's bytes around its representative, 34 or more are on one side.
+    sides = open_runs.select("bucket", "run", F.posexplode(F.array("left", "right")).alias("side", "longer"))
+    longer = sides.groupBy("bucket", "side", "longer").agg(F.count("*").alias("runs")).where("runs > 1").drop("runs")
+    open_runs = open_runs.join(sides.join(longer, ["bucket", "side", "longer"]).select("bucket", "run").distinct(),
+                               ["bucket", "run"])
     by_text = open_runs.groupBy("key", "version").agg(F.collect_list(F.struct("start", "n")).alias("runs"))
 
     def strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
