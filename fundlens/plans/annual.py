@@ -20,8 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundlens.catalog import (ANNUAL_COLUMNS, ANNUAL_CONCEPTS, EXPECTED_UNIT, annual_column_type,
-                              concept_kind, snake_case)
+from fundlens.catalog import ANNUAL_COLUMNS, ANNUAL_CONCEPTS, EXPECTED_UNIT, annual_column_type
 from fundlens.functions import parse_decimal, parse_iso_date, parse_whole_number
 from fundlens.functions.literals import literal_array, literal_map
 from fundlens.sources.company_facts import split_documents
@@ -37,7 +36,7 @@ def _fact_key(f: Column) -> Column:
 
 def _candidate_tags() -> list[str]:
     out: list[str] = []
-    for _, tags in ANNUAL_CONCEPTS:
+    for _, _, tags in ANNUAL_CONCEPTS:
         out += [t for t in tags if t not in out]
     return out
 
@@ -46,7 +45,7 @@ def _tag_feeds() -> Column:
     """Literal map: candidate "taxonomy:tag" -> the concepts it may feed, each
     with the higher-priority candidates that pre-empt it when present."""
     feeds: dict[str, list[dict]] = {}
-    for pos, (_, tags) in enumerate(ANNUAL_CONCEPTS):
+    for pos, (_, _, tags) in enumerate(ANNUAL_CONCEPTS):
         for prio, t in enumerate(tags):
             feeds.setdefault(t, []).append({"concept_pos": pos, "higher": list(tags[:prio])})
     return literal_map(feeds, "array<struct<concept_pos:int, higher:array<string>>>")
@@ -70,8 +69,8 @@ def chosen_concept_units(docs: DataFrame) -> DataFrame:
     feeds = facts.select("cik", "present", F.col("f.taxonomy").alias("taxonomy"), F.col("f.tag").alias("tag"),
                          F.col("f.units").alias("units"),
                          F.explode(F.try_element_at(_tag_feeds(), _fact_key(F.col("f")))).alias("c"))
-    names = literal_array([snake_case(c) for c, _ in ANNUAL_CONCEPTS])
-    kinds = literal_array([concept_kind(snake_case(c)) for c, _ in ANNUAL_CONCEPTS])
+    names = literal_array([column for column, _, _ in ANNUAL_CONCEPTS])
+    kinds = literal_array([kind for _, kind, _ in ANNUAL_CONCEPTS])
     pos = F.col("c.concept_pos")
     rows = (feeds.filter(F.size(F.array_intersect(F.col("c.higher"), F.col("present"))) == 0)
             .select("cik", F.element_at(names, pos + 1).alias("concept"), pos.cast("int").alias("concept_pos"),

@@ -5,16 +5,15 @@ picks winners with window ranks; the screens use self-joins on the latest
 year.  Both are independent of the Spark plans they check.
 """
 
-from fundlens.catalog import ANNUAL_CONCEPTS, concept_kind, snake_case
+from fundlens.catalog import ANNUAL_CONCEPTS
 from fundlens.sources.readers_sql import COMPANY_DIMENSION_SQL
 
 
 def _catalog_values() -> str:
     rows = []
-    for pos, (concept, tags) in enumerate(ANNUAL_CONCEPTS):
-        col = snake_case(concept)
+    for pos, (col, kind, tags) in enumerate(ANNUAL_CONCEPTS):
         for prio, t in enumerate(tags):
-            rows.append(f"('{col}', {pos}, '{concept_kind(col)}', '{t}', {prio})")
+            rows.append(f"('{col}', {pos}, '{kind}', '{t}', {prio})")
     return ",\n    ".join(rows)
 
 

@@ -6,7 +6,8 @@ from fundlens.plans.bulk import BULK_MEASURES
 def _measures() -> str:
     out = []
     for name, src, stmts in BULK_MEASURES:
-        out.append(f"max(CASE WHEN statement = '{stmts[0]}' AND isfinite({src}) THEN {src} END) AS {name}")
+        picks = ", ".join(f"max(CASE WHEN statement = '{s}' AND isfinite({src}) THEN {src} END)" for s in stmts)
+        out.append(f"coalesce({picks}) AS {name}")
     return ",\n         ".join(out)
 
 

@@ -185,22 +185,23 @@ def build_periods(facts: DataFrame, durations=(1, 4), grain: str = "period") ->
     supplies the whole row; ``grain="filing"`` keeps one row per filing
     instead (keyed on cik, period end, duration and adsh).  ``ebitda`` is
     operating income plus D&A; ``calculated_fcf`` is CFO + capex when both
-    exist.  Only catalogue tags are read, so a year end that carries nothing
-    but the derived FCF fact gives no all-NULL row."""
+    exist.  A period whose facts all lie outside the catalogue keeps its row,
+    with every measure NULL: the screens count it as a year of the company."""
     if grain not in ("period", "filing"):
         raise ValueError(f"unknown grain {grain!r}")
     tags = period_tags()
-    keyed = facts.filter(F.col("qtrs").isin(list(durations)) & F.col("tag").isin(tags))
+    keyed = facts.filter(F.col("qtrs").isin(list(durations)))
     for k in PERIOD_KEYS:
         keyed = keyed.filter(F.col(k).isNotNull())
     # One shuffle on the filing-period key serves both steps: the greatest
     # version per tag, then the tags of a filing period gathered into a map.
-    # A filing period holds at most one row per catalogue tag and version, so
-    # neither step can grow with the market.
+    # Tags outside the catalogue share one NULL tag, which keeps the period but
+    # stays out of the map, so the map is bounded by the catalogue.
+    keyed = keyed.withColumn("tag", F.when(F.col("tag").isin(tags), F.col("tag")))
     per_tag = (keyed.repartition(*PERIOD_KEYS)
                .groupBy(*PERIOD_KEYS, "tag").agg(F.max_by("value", "version").alias("value")))
     per_filing = per_tag.groupBy(*PERIOD_KEYS).agg(
-        F.map_from_entries(F.collect_list(F.struct("tag", "value"))).alias("_v"))
+        F.map_from_entries(F.collect_list(F.when(F.col("tag").isNotNull(), F.struct("tag", "value")))).alias("_v"))
     concepts = {col: F.coalesce(*[F.col("_v")[t] for t in cands]) for col, cands in PERIOD_CONCEPTS}
     rows = per_filing.select(*PERIOD_KEYS, *[c.alias(name) for name, c in concepts.items()])
     if grain == "filing":

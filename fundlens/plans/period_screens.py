@@ -58,7 +58,7 @@ def screen_ebitda_total_growth(periods: DataFrame, companies: DataFrame, years:
     """Each company's own latest five fiscal years (M-4..M) of 4-quarter rows:
     at least three distinct years with positive EBITDA and three with positive
     FCF, a positive base at M-4 and latest >= 1.15 x base.  No completeness
-    test; unmapped companies keep NULL ticker and name."""
+    test; unmapped companies keep NULL ticker and name.  Ordered by ticker."""
     annual = periods.filter(F.col("period_duration_qtrs") == 4).select(
         "cik", "fiscal_year", "ebitda", "calculated_fcf")
     w = annual.withColumn("_max", F.max("fiscal_year").over(Window.partitionBy("cik")))
@@ -77,4 +77,4 @@ def screen_ebitda_total_growth(periods: DataFrame, companies: DataFrame, years:
     return named.select("cik", "ticker", "company_name", "latest_fiscal_year", "positive_ebitda_years_count",
                         "positive_fcf_years_count", F.col("current_ebitda").cast("decimal(22,2)").alias("current_ebitda"),
                         F.col("ebitda_5yr_ago").cast("decimal(22,2)").alias("ebitda_5yr_ago"),
-                        total_growth_percent("ebitda_5yr_ago", "current_ebitda").alias("ebitda_5yr_growth_pc"))
+                        total_growth_percent("ebitda_5yr_ago", "current_ebitda").alias("ebitda_5yr_growth_pc")).orderBy("ticker", "cik")

@@ -6,7 +6,7 @@ per (cik, period end, duration) the filing with the greatest adsh.  The
 screens use window frames and self-joins over that table.
 """
 
-from fundlens.catalog import PERIOD_CONCEPTS, period_tags
+from fundlens.catalog import PERIOD_CONCEPTS
 from fundlens.plans.facts_sql import FACT_TABLE_SQL
 from fundlens.sources.readers_sql import COMPANY_DIMENSION_SQL
 
@@ -21,12 +21,11 @@ def _concept_columns() -> str:
     return ",\n         ".join(cols)
 
 
-_TAGS = ", ".join(f"'{t}'" for t in period_tags())
 _NOT_NULL = " AND ".join(f"{k} IS NOT NULL" for k in _FILING.split(", "))
 
 PERIOD_TABLE_CTE = f"""
 WITH fact_rows AS ({FACT_TABLE_SQL}),
-keyed AS (SELECT * FROM fact_rows WHERE qtrs IN (1, 4) AND tag IN ({_TAGS}) AND {_NOT_NULL}),
+keyed AS (SELECT * FROM fact_rows WHERE qtrs IN (1, 4) AND {_NOT_NULL}),
 per_tag AS (SELECT {_FILING}, tag, arg_max(value, version) AS value FROM keyed GROUP BY {_FILING}, tag),
 filing_rows AS (
   SELECT {_FILING},

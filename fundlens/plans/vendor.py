@@ -175,7 +175,7 @@ def summarize_series(series: DataFrame, tickers: DataFrame, years: int = 5, mone
     failed_msg = F.coalesce(
         F.col("error"),
         F.when(F.coalesce(F.col("_n"), F.lit(0)) < years,
-               F.format_string("Insufficient valid data points (%d < %d).", F.coalesce(F.col("_n"), F.lit(0)).cast("int"), F.lit(years))))
+               F.format_string("only %d of %d years have figures", F.coalesce(F.col("_n"), F.lit(0)).cast("int"), F.lit(years))))
     failed = failed_msg.isNotNull()
 
     def ok(c: Column) -> Column:
@@ -211,7 +211,7 @@ def statement_series(statements: DataFrame, cap: int = 7) -> tuple[DataFrame, Da
     recs = yearly_records(latest, cap)
     err_rows = latest.filter(F.col("error_message").isNotNull() & F.col("statement").isin("income", "cash_flow"))
     errors = err_rows.groupBy("ticker").agg(
-        F.concat(F.lit("Vendor API did not return lists. Error: "), F.min("error_message")).alias("_api_err"))
+        F.concat(F.lit("the fetch failed: "), F.min("error_message")).alias("_api_err"))
     have = (recs.filter(F.col("statement").isin("income", "cash_flow")).groupBy("ticker")
             .agg(F.countDistinct("statement").alias("_n")))
     inc = recs.filter(F.col("statement") == "income").select(
@@ -237,7 +237,7 @@ def statement_series(statements: DataFrame, cap: int = 7) -> tuple[DataFrame, Da
                .join(errors, "ticker", "left").join(have, "ticker", "left")
                .select("ticker", F.coalesce(
                    F.col("_api_err"),
-                   F.when(F.coalesce(F.col("_n"), F.lit(0)) < 2, F.lit("Vendor returned empty statement list(s)."))
+                   F.when(F.coalesce(F.col("_n"), F.lit(0)) < 2, F.lit("income or cash-flow statements are missing"))
                ).alias("error")))
     return series, tickers
 

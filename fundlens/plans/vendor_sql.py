@@ -124,7 +124,7 @@ recs AS (
   SELECT * EXCLUDE (y), y AS year FROM dated WHERE y > 0
   QUALIFY row_number() OVER (PARTITION BY ticker, statement, y ORDER BY pos DESC) = 1),
 api_errors AS (
-  SELECT ticker, 'Vendor API did not return lists. Error: ' || min(error_message) AS e
+  SELECT ticker, 'the fetch failed: ' || min(error_message) AS e
   FROM latest WHERE error_message IS NOT NULL AND statement IN ('income', 'cash_flow') GROUP BY ticker),
 have AS (SELECT ticker, count(DISTINCT statement) AS n FROM recs WHERE statement IN ('income', 'cash_flow')
          GROUP BY ticker),
@@ -151,12 +151,12 @@ agg AS (
          arg_max(ebitda, year) AS latest, arg_min(ebitda, year) AS earliest, arg_max(fcf, year) AS fcf_latest
   FROM last5 GROUP BY ticker),
 tickers AS (
-  SELECT t.ticker, coalesce(a.e, CASE WHEN coalesce(h.n, 0) < 2 THEN 'Vendor returned empty statement list(s).' END)
+  SELECT t.ticker, coalesce(a.e, CASE WHEN coalesce(h.n, 0) < 2 THEN 'income or cash-flow statements are missing' END)
            AS error
   FROM (SELECT DISTINCT ticker FROM vendor_statements) t
   LEFT JOIN api_errors a USING (ticker) LEFT JOIN have h USING (ticker)),
 fin AS (
-  SELECT t.ticker, coalesce(t.error, CASE WHEN coalesce(g.n, 0) < 5 THEN 'Insufficient valid data points.' END) AS msg,
+  SELECT t.ticker, coalesce(t.error, CASE WHEN coalesce(g.n, 0) < 5 THEN 'too few years have figures' END) AS msg,
          g.latest_year, g.earliest_year, g.pos_ebitda, g.pos_fcf, g.latest, g.earliest, g.fcf_latest
   FROM tickers t LEFT JOIN agg g USING (ticker))
 SELECT ticker, 5 AS data_period_years,

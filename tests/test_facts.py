@@ -94,13 +94,17 @@ def test_build_periods_versions_candidates_and_filings(spark):
         fact("0004", 3, "Revenues", "us-gaap/2020", "31"),                       # same period, greater adsh
         fact("0004", 3, "NetIncomeLoss", "us-gaap/2020", "5"),
         fact("0004", 3, "NetIncomeLoss", "us-gaap/2020", "5"),                   # repeated row
-        fact("0005", 4, "UnknownTag", "us-gaap/2020", "99"),                     # no catalogue tag: no row
+        fact("0005", 4, "UnknownTag", "us-gaap/2020", "99"),                     # no catalogue tag: a row of NULLs
     ]
     facts = spark.createDataFrame(rows, FACTS)
     out = {r.cik: r for r in fx.build_periods(facts).collect()}
-    assert set(out) == {1, 2, 3}
+    assert set(out) == {1, 2, 3, 4}
+    assert out[4].adsh == "0005" and out[4].revenue is None
     assert out[1].revenue == Decimal("11.00")
     assert out[2].revenue == Decimal("20.00")          # first candidate tag in catalogue order
     assert out[3].adsh == "0004" and out[3].revenue == Decimal("31.00") and out[3].net_income_loss == Decimal("5.00")
+    later = spark.createDataFrame([fact("0009", 1, "UnknownTag", "us-gaap/2020", "1")], FACTS)
+    newest = fx.build_periods(facts.union(later)).filter("cik = 1").first()
+    assert newest.adsh == "0009" and newest.revenue is None   # the greatest adsh supplies the whole row
     again = fx.build_periods(facts.repartition(3))
     assert again.exceptAll(fx.build_periods(facts)).count() == 0

@@ -4,10 +4,12 @@ import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fundlens.plans import annual_screens as screens
 from fundlens.plans.annual import best_annual_facts
 from fundlens.plans.bulk import build_bulk_financials, overlay_statements, rejected_bulk_periods
+from fundlens.operators.upsert import conform_to_schema
 from fundlens.plans.facts import ANNUAL_FILING_FORMS, build_periods, load_numeric_facts
 from fundlens.sources.company_facts import DOCUMENT_SCHEMA
 from fundlens.sources.tables import read_table
@@ -85,12 +87,13 @@ def test_period_grain_and_empty_rows(spark):
     subs, nums = _dump(spark)
     facts = load_numeric_facts(subs, nums)
     by_period = build_periods(facts).filter(F.col("period_duration_qtrs") == 4).collect()
-    assert [(r.adsh, r.revenue) for r in by_period] == [("k1", Decimal("500.00"))]
+    # the derived FCF fact of a June year end is dated December and keeps that period
+    june, december = dt.date(2023, 6, 30), dt.date(2023, 12, 31)
+    assert {(r.adsh, r.period_end_date, r.revenue) for r in by_period} == {("k1", june, Decimal("500.00")), ("k1", december, None)}
     by_filing = build_periods(facts, grain="filing").filter(F.col("period_duration_qtrs") == 4).collect()
-    assert sorted((r.adsh, r.revenue) for r in by_filing) == [("k0", Decimal("480.00")), ("k1", Decimal("500.00"))]
-    # a year end carrying only the derived FCF fact has no catalogue concept and gives no row
+    assert {(r.adsh, r.revenue) for r in by_filing} == {("k0", Decimal("480.00")), ("k1", Decimal("500.00")), ("k1", None)}
     only_derived = facts.filter(F.col("tag") == "CalculatedFreeCashFlow")
-    assert build_periods(only_derived).count() == 0
+    assert build_periods(only_derived).count() == 1
 
 
 def test_bulk_metadata_universe_and_overlay(spark, data_dir):
@@ -116,3 +119,23 @@ def test_bulk_metadata_universe_and_overlay(spark, data_dir):
     out = {r.fiscal_year: r["values"] for r in overlay_statements(st).collect()}
     assert out[2023] == {"Revenue": 10.0, "Depreciation": 2.0, "Capex": -3.0, "Assets": 50.0}
     assert out[2022] == {"Assets": 40.0}
+
+
+def test_depreciation_on_the_income_statement_alone(spark):
+    rows = [("A", 1, "income", 2023, "FY", None, 40.0), ("A", 1, "cash_flow", 2023, "FY", 9.0, None),
+            ("B", 2, "income", 2023, "FY", None, 40.0), ("B", 2, "cash_flow", 2023, "FY", 9.0, 30.0)]
+    raw = spark.createDataFrame(rows, "ticker string, simfin_id bigint, statement string, fiscal_year int, fiscal_period string, "
+                                      "cash_from_operations double, depreciation_amortization double")
+    others = ["revenue", "cost_of_revenue", "operating_income_loss", "net_income", "total_assets", "total_liabilities",
+              "total_equity", "cash_and_equivalents", "capital_expenditures", "dividend_payments"]
+    raw = raw.withColumns({**{c: F.lit(None).cast("double") for c in others},
+                           **{c: F.lit(None).cast("string") for c in ["report_date", "publish_date", "currency"]}})
+    out = {r.ticker: r.depreciation_amortization for r in build_bulk_financials(raw).collect()}
+    assert out == {"A": Decimal("40.00"), "B": Decimal("30.00")}
+
+
+def test_conform_keeps_column_names(spark):
+    df = spark.createDataFrame([(1.5, "7"), (float("inf"), "x")], "x double, n string")
+    schema = T.StructType([T.StructField("x", T.DoubleType()), T.StructField("n", T.IntegerType())])
+    out = conform_to_schema(df, schema)
+    assert out.columns == ["x", "n"] and [tuple(r) for r in out.collect()] == [(1.5, 7), (None, None)]
