@@ -30,6 +30,7 @@ from fundlens.llm.common import materialised, row_version, text_of
 Q = 32
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 _PART = 1 << 20  # bytes of one text held as numbers at a time
+MOST_BROADCAST = 3_000_000  # buckets of eight bytes
 _ROWS = 200_000  # about as many rows are handed to Spark at a time
 _RUN = {"bucket": "long", "run": "long", "left": "int", "right": "int", "start": "int", "n": "int"}
 
@@ -125,7 +126,9 @@ def repeated_strings(docs: DataFrame, length: int = 100) -> DataFrame:
 
     place = F.struct("key", "version", "start")
     found = docs.mapInPandas(runs, "key long, version long, " + ", ".join(f"{name} {kind}" for name, kind in _RUN.items()))
-    shared = found.groupBy("bucket").agg(F.count("*").alias("times")).where("times > 1").select("bucket")
+    shared = materialised(found.groupBy("bucket").agg(F.count("*").alias("times")).where("times > 1").select("bucket"))
+    if shared.count() <= MOST_BROADCAST:  # else the runs are shuffled
+        shared = F.broadcast(shared)
     found = materialised(found.join(shared, "bucket"))
     first = found.groupBy("bucket", "run").agg(F.min(place).alias("first"))
     again = found.join(first, ["bucket", "run"]).where(place != F.col("first")).select("key", "version", "start", "n")

@@ -94,29 +94,28 @@ def fingerprint_classes(values: DataFrame, distance: int = 3) -> DataFrame:
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", words_per_shingle: int = 3,
                     distance: int = 3) -> DataFrame:
-    """(key, version, fingerprint, component_id) of every row of ``docs``.
+    """(key, version, fingerprint, component, component_id) of every row of ``docs``.
 
     component_id is the smallest key reachable over fingerprints at most
     ``distance`` bits apart, the row's own included.  Null texts are read as
     empty; texts without words share fingerprint 0.  Rows with a null key get the
     smallest key they reach, or null.  Repeated rows stay; version tells apart
-    texts that share a key."""
+    texts that share a key, and component tells apart classes whose smallest key is
+    the same."""
     rows = materialised(docs.select(F.col(key), row_version(text).alias("version"),
                                     fingerprints(text_of(text), words_per_shingle).alias("fingerprint")))
     values = rows.groupBy("fingerprint").agg(F.min(key).alias("first"))
     classes = materialised(fingerprint_classes(values.select("fingerprint"), distance).join(values, "fingerprint"))
     smallest = classes.groupBy("component").agg(F.min("first").alias("component_id"))
-    members = classes.join(smallest, "component").select("fingerprint", "component_id")
-    return rows.join(members, "fingerprint").select(key, "version", "fingerprint", "component_id")
+    members = classes.join(smallest, "component").select("fingerprint", "component", "component_id")
+    return rows.join(members, "fingerprint").select(key, "version", "fingerprint", "component", "component_id")
 
 
 def without_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", words_per_shingle: int = 3,
                             distance: int = 3) -> DataFrame:
     """``docs`` with one row of each near-duplicate class: the first by key and text version."""
     found = near_duplicates(docs, key, text, words_per_shingle, distance)
-    # A class without any key has no component_id; its fingerprints then stand for themselves.
-    own = F.when(F.col("component_id").isNull(), F.col("fingerprint"))
-    first = found.groupBy("component_id", own.alias("own")).agg(F.min(F.struct(
+    first = found.groupBy("component").agg(F.min(F.struct(
         F.col(key).isNull().alias("missing"), F.col(key).alias("kept_key"), F.col("version").alias("kept_version"))).alias("first"))
     kept = first.select("first.kept_key", "first.kept_version")
     unique = docs.withColumn("kept_as", row_version(text)).dropDuplicates([key, "kept_as"])
