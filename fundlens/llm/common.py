@@ -35,9 +35,11 @@ def materialised(df: DataFrame) -> DataFrame:
     asked for here, so that a long job needs the disk of one step and not of all."""
     session = df.sparkSession
     checkpoint_folder(session)
+    collect_garbage = session.sparkContext._jvm.System.gc
+    collect_garbage()
     stored = df.checkpoint()
     del df
-    session.sparkContext._jvm.System.gc()
+    collect_garbage()
     return stored
 
 

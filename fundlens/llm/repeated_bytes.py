@@ -131,11 +131,13 @@ def repeated_strings(docs: DataFrame, length: int = 100) -> DataFrame:
         shared = F.broadcast(shared)
     found = materialised(found.join(shared, "bucket"))
     first = found.groupBy("bucket", "run").agg(F.min(place).alias("first"))
-    again = found.join(first, ["bucket", "run"]).where(place != F.col("first")).select("key", "version", "start", "n")
+    again = materialised(found.join(first, ["bucket", "run"]).where(place != F.col("first")).select(
+        "key", "version", "start", "n"))
 
     several = first.groupBy("bucket").agg(F.count("*").alias("runs")).where("runs > 1").select("bucket")
     open_runs = materialised(found.join(first.join(several, "bucket"), ["bucket", "run"]).where(place == F.col("first"))
                              .drop("first"))
+    del found, first, several, shared  # their stored tables can go
     # Of a string's bytes around its representative, 34 or more are on one side.
     sides = open_runs.select("bucket", "run", F.posexplode(F.array("left", "right")).alias("side", "longer"))
     longer = sides.groupBy("bucket", "side", "longer").agg(F.count("*").alias("runs")).where("runs > 1").drop("runs")
@@ -178,7 +180,9 @@ def remove_repeated(docs: DataFrame, length: int = 100, key: str = "doc_id", tex
     rows = docs.select(F.coalesce(F.col(key), F.lit(lowest)).alias("key"), F.col(key).isNull().alias("no_key"),
                        row_version(text).alias("version"), text_of(text).alias("text"))
     repeated = repeated_strings(rows.select("key", "version", "text"), length)
-    found = repeated.distinct().groupBy("key", "version").agg(F.collect_list(F.struct("start", "n")).alias("strings"))
+    found = materialised(repeated.distinct().groupBy("key", "version").agg(
+        F.collect_list(F.struct("start", "n")).alias("strings")))
+    del repeated
 
     @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept_sha256 string, spans array<struct<start:int,end:int>>")
     def cut(texts: pd.Series, strings: pd.Series) -> pd.DataFrame:
