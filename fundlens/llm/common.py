@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,19 +29,18 @@ def checkpoint_folder(spark: SparkSession) -> str:
 
 
 def materialised(df: DataFrame) -> DataFrame:
-    """``df`` computed once and stored in the checkpoint folder.
-
-    The stored copy survives lost executors and cuts the lineage of loops.  Spark
-    deletes the shuffle files behind it when the driver collects its garbage, which is
-    asked for here, so that a long job needs the disk of one step and not of all."""
-    session = df.sparkSession
-    checkpoint_folder(session)
-    collect_garbage = session.sparkContext._jvm.System.gc
-    collect_garbage()
-    stored = df.checkpoint()
+    """``df`` computed once and stored as Parquet in the checkpoint folder.
+
+    The stored copy survives lost executors and cuts the lineage of loops.  Its columns
+    are compressed, which a plain checkpoint's rows are not.  Spark deletes the shuffle
+    files behind it when the driver collects its garbage, which is asked for here, so
+    that a long job needs the disk of one step and not of all."""
+    session, schema = df.sparkSession, df.schema
+    path = f"{checkpoint_folder(session)}/table-{uuid.uuid4().hex}"
+    df.write.option("compression", "zstd").parquet(path)
     del df
-    collect_garbage()
-    return stored
+    session.sparkContext._jvm.System.gc()
+    return session.read.schema(schema).parquet(path)
 
 
 def text_of(column: str = "text") -> Column:
