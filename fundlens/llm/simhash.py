@@ -77,7 +77,9 @@ def fingerprint_links(values: DataFrame, distance: int = 3) -> DataFrame:
     shared = visits.groupBy("half", "variant").agg(F.count("*").alias("n")).where("n > 1").drop("n")
     close = materialised(visits.join(shared, ["half", "variant"]).select("fingerprint").distinct())
 
-    near = close.select("fingerprint", F.posexplode(_variants(value, outer)).alias("place", "variant"))
+    # The stored table is small and would be read by few tasks, but every row becomes thousands.
+    spread = close.repartition(int(values.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fingerprint")
+    near = spread.select("fingerprint", F.posexplode(_variants(value, outer)).alias("place", "variant"))
     inner_size = sum(1 for r in range(inner + 1) for _ in combinations(range(BITS), r))
     points = near.groupBy("variant").agg(
         F.min(F.when(F.col("place") < inner_size, value)).alias("hub"), F.collect_set(value).alias("members"))
