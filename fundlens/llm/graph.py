@@ -51,29 +51,31 @@ def _state(links: DataFrame) -> tuple:
     return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first())
 
 
-def linked_groups(members: DataFrame, verified: Callable[[DataFrame], DataFrame],
-                  near: Callable[[Column, Column], Column] = lambda a, b: F.lit(True)) -> DataFrame:
+def linked_groups(members: DataFrame, verified: Callable[[DataFrame], DataFrame], near: Callable[[Column, Column], Column],
+                  narrowed: Callable[[DataFrame], DataFrame] = lambda apart: apart) -> DataFrame:
     """Connected components over the similar pairs among candidates that share a bucket.
 
-    ``members`` has bucket, node (bigint) and mark, a value of the node.  ``near``
-    compares two marks, and ``verified`` keeps the similar ones of pairs (a, b).
+    ``members`` has bucket, node (bigint), mark, a value of the node, and copies, how
+    often the node occurs.  ``near`` compares two marks, and ``verified`` keeps the
+    similar ones of pairs (a, b).
 
-    First every node is compared with the least node of its buckets; a large group
-    of copies is connected by that, at one comparison a member.  Only nodes of one
-    bucket that are still apart are then compared with each other, so no link is
-    lost and groups that are already connected cost nothing more."""
+    First every node is compared with the most frequent node of its buckets, as edited
+    copies resemble their original more than each other; that takes one comparison a
+    member.  Only nodes of one bucket that are still apart are then compared with each
+    other, so no link is lost.  ``narrowed`` may split their buckets before, as long as
+    similar nodes still share one; it gets and returns bucket, node, mark and component."""
     crowded = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     together = materialised(members.join(crowded, "bucket"))
-    least = together.groupBy("bucket").agg(F.min(F.struct("node", "mark")).alias("least"))
-    shared = together.join(least, "bucket")
-    stars = shared.where((F.col("node") > F.col("least.node")) & near(F.col("mark"), F.col("least.mark"))).select(
-        F.col("least.node").alias("a"), F.col("node").alias("b")).distinct()
+    hubs = together.groupBy("bucket").agg(F.min(F.struct((-F.col("copies")).alias("order"), "node", "mark")).alias("hub"))
+    stars = together.join(hubs, "bucket").where(
+        (F.col("node") != F.col("hub.node")) & near(F.col("mark"), F.col("hub.mark"))).select(
+        F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b")).distinct()
     links = materialised(verified(stars))
     groups = connected_components(links)
-    apart = together.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    apart = together.drop("copies").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = apart.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
         "low < high").select("bucket")
-    apart = apart.join(mixed, "bucket")
+    apart = narrowed(materialised(apart.join(mixed, "bucket")))
     one, two = apart.alias("one"), apart.alias("two")
     pairs = one.join(two, (F.col("one.bucket") == F.col("two.bucket")) & (F.col("one.component") < F.col("two.component"))
                      & near(F.col("one.mark"), F.col("two.mark"))).select(

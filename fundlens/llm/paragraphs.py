@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundlens.llm.common import materialised, row_version, text_of
@@ -79,6 +79,23 @@ def _found_paragraphs(docs: DataFrame, min_words: int) -> DataFrame:
     return docs.mapInPandas(find, f"key long, version long, {_COLUMNS}")
 
 
+def _by_rare_shingles(apart: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Members of a bucket once for each of their rarest shingles there, with its place among them.
+
+    Similar sets share at least ``similarity`` of either one's shingles, so they also
+    share one when all but that many, and one more, are taken in a common order.  With
+    the rarest first, differently edited copies of a text rarely meet."""
+    place = ["bucket", "node", "component"]
+    held = apart.join(sets, "node").select(*place, F.explode("shingles").alias("shingle"))
+    times = held.groupBy("bucket", "shingle").agg(F.count("*").alias("times"))
+    ordered = held.join(times, ["bucket", "shingle"]).groupBy(*place).agg(
+        F.array_sort(F.collect_list(F.struct("times", "shingle"))).alias("order")).withColumn("size", F.size("order"))
+    needed = F.ceil(similarity * F.col("size") - 1e-6).cast("int")
+    rarest = ordered.select(*place, "size", F.posexplode(F.slice("order", F.lit(1), F.col("size") - needed + 1)).alias("at", "rare"))
+    return materialised(rarest.where("rare.times > 1").select(
+        F.xxhash64("bucket", "rare.shingle").alias("bucket"), "node", F.struct("size", "at").alias("mark"), "component"))
+
+
 def repeated_paragraphs(docs: DataFrame, min_words: int = 15, similarity: float = 0.8, key: str = "doc_id",
                         text: str = "text") -> DataFrame:
     """(key, n_bytes, n_removed, n_spans, kept_sha256, spans, first_ids) of every row of ``docs``.
@@ -92,17 +109,24 @@ def repeated_paragraphs(docs: DataFrame, min_words: int = 15, similarity: float
     rows = docs.select(F.coalesce(F.col(key), F.lit(lowest)).alias("key"), F.col(key).isNull().alias("no_key"),
                        row_version(text).alias("version"), text_of(text).alias("text"))
     placed = materialised(_found_paragraphs(rows.select("key", "version", "text"), min_words))
-    distinct = placed.select("node", "bands", "mark").dropDuplicates(["node"])
-    sets = distinct.select("node", "mark")
+    distinct = placed.groupBy("node").agg(F.count("*").alias("copies"), F.first("bands").alias("bands"),
+                                          F.first("mark").alias("shingles"))
+    sets = placed.select("node", F.col("mark").alias("shingles")).dropDuplicates(["node"])
 
     def similar(pairs: DataFrame) -> DataFrame:
-        both = pairs.join(sets.withColumnsRenamed({"node": "a", "mark": "one"}), "a").join(
-            sets.withColumnsRenamed({"node": "b", "mark": "two"}), "b")
+        both = pairs.join(sets.withColumnsRenamed({"node": "a", "shingles": "one"}), "a").join(
+            sets.withColumnsRenamed({"node": "b", "shingles": "two"}), "b")
         common = F.size(F.array_intersect("one", "two"))
         return both.where(common >= similarity * (F.size("one") + F.size("two") - common)).select("a", "b")
 
-    members = distinct.select(F.explode_outer("bands").alias("bucket"), "node", F.lit(0).alias("mark"))
-    groups = linked_groups(members, similar)
+    def may_be_similar(a: Column, b: Column) -> Column:
+        """Whether enough shingles are left from the first common one on."""
+        needed = similarity / (1 + similarity) * (a["size"] + b["size"]) - 1e-6
+        return F.least(a["size"] - a["at"], b["size"] - b["at"]) >= needed
+
+    members = distinct.select(F.explode_outer("bands").alias("bucket"), "node",
+                              F.struct(F.size("shingles").alias("size"), F.lit(0).alias("at")).alias("mark"), "copies")
+    groups = linked_groups(members, similar, may_be_similar, lambda apart: _by_rare_shingles(apart, sets, similarity))
     classed = placed.join(groups, "node", "left").select(
         F.coalesce("component", "node").alias("group"), "end", F.struct("key", "version", "start").alias("place"))
     first = classed.groupBy("group").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
