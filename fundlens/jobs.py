@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from fundlens.plans import annual_screens as screens
 from fundlens.plans import bulk as _bulk
+from fundlens.plans import comparisons as _comparisons
 from fundlens.plans import facts as _facts
 from fundlens.plans import filing_reports as _reports
 from fundlens.plans import listings as _listings
 from fundlens.plans import matrix as _matrix
 from fundlens.plans import period_screens as _period_screens
+from fundlens.plans import restatements as _restatements
 from fundlens.plans import vendor as _vendor
 from fundlens.plans.annual import best_annual_facts as _best_annual_facts
 from fundlens.plans.annual import build_annual as _build_annual
@@ -124,6 +126,17 @@ def load_numeric_facts(spark: SparkSession, folder: str) -> DataFrame:
                                      read_table(spark, folder, "numeric_facts"))
 
 
+def load_numeric_facts_first_seen(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact table with free cash flow from each filing's first-seen cash-flow figures."""
+    return _facts.load_numeric_facts(read_table(spark, folder, "submissions"),
+                                     read_table(spark, folder, "numeric_facts"), pairing="first_seen")
+
+
+def find_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    return _restatements.find_restatements(read_table(spark, folder, "submissions"),
+                                           read_table(spark, folder, "numeric_facts"))
+
+
 def period_table(spark: SparkSession, folder: str) -> DataFrame:
     """The full period table (all catalogue concepts plus ebitda)."""
     return _facts.build_periods(load_numeric_facts(spark, folder))
@@ -246,3 +259,26 @@ def build_bulk_financials(spark: SparkSession, folder: str) -> DataFrame:
 def build_filing_reports(spark: SparkSession, folder: str) -> DataFrame:
     return _reports.build_filing_reports(read_table(spark, folder, "report_index"),
                                          read_table(spark, folder, "report_facts")).select(*_reports.REPORT_OUTPUT)
+
+
+# -- several jobs side by side ------------------------------------------------------
+
+def compare_annual_sources(spark: SparkSession, folder: str) -> DataFrame:
+    return _comparisons.compare_annual_sources(build_annual(spark, folder), build_vendor_annual(spark, folder),
+                                               build_bulk_financials(spark, folder))
+
+
+def build_shortlist(spark: SparkSession, folder: str) -> DataFrame:
+    """Companies that pass any screen keyed by company, with the screens they pass."""
+    panel, periods, companies = annual_panel(spark, folder), period_table(spark, folder), load_ticker_map(spark, folder)
+    return _comparisons.build_shortlist({
+        "screen_steady_profit": screens.screen_steady_profit(panel),
+        "screen_income_growth": screens.screen_income_growth(panel),
+        "screen_positive_fcf": screens.screen_positive_fcf(panel),
+        "screen_quality_growth": screens.screen_quality_growth(panel),
+        "screen_dividend_growth": screens.screen_dividend_growth(panel),
+        "screen_turnaround_3y": screens.screen_turnaround_3y(panel),
+        "screen_turnaround_5y": screens.screen_turnaround_5y(panel),
+        "screen_ebitda_cagr": _period_screens.screen_ebitda_cagr(periods, companies),
+        "screen_ebitda_total_growth": _period_screens.screen_ebitda_total_growth(periods, companies),
+    }, companies)
