@@ -45,5 +45,5 @@ SELECT symbol,
        CAST(ebitda_years AS INTEGER) AS ebitda_years, CAST(fcf_years AS INTEGER) AS fcf_years
 FROM m
 WHERE ne >= 5 AND nf >= 5 AND ebitda_years >= 3 AND fcf_years >= 3 AND latest IS NOT NULL AND base IS NOT NULL
-  AND ((base <= 0 AND latest > 0) OR (base <> 0 AND (latest - base) / abs(base) * 100 >= 15))
+  AND ((base <= 0 AND latest > 0) OR (base > 0 AND (latest - base) / abs(base) * 100 >= 15))
 """

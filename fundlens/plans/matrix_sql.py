@@ -21,7 +21,7 @@ SELECT ticker,
        CAST(positive_years AS INTEGER) AS positive_years
 FROM agg
 WHERE n = 5 AND positive_years >= 3
-  AND ((oldest <= 0 AND newest > 0) OR (oldest <> 0 AND (newest - oldest) / abs(oldest) * 100 >= 15))
+  AND ((oldest <= 0 AND newest > 0) OR (oldest > 0 AND (newest - oldest) / abs(oldest) * 100 >= 15))
 """
 
 _CELLS = """

@@ -5,6 +5,7 @@ from decimal import Decimal
 
 from fundlens.plans.comparisons import build_shortlist, compare_annual_sources
 from fundlens.plans.facts import load_numeric_facts
+from fundlens.plans.matrix import screen_ebitda_only
 from fundlens.plans.restatements import find_restatements
 
 SUBMISSIONS = "adsh string, cik bigint, name string, form string, period string, fy int, fp string, filed string, quarter string, line bigint"
@@ -59,3 +60,12 @@ def test_shortlist_names_each_screen_once(spark):
     companies = spark.createDataFrame([(1, "A", "Alpha")], "cik bigint, ticker string, company_name string")
     got = {tuple(r[:3]): (r.screens, r.screen_count) for r in build_shortlist({"b": one, "a": two}, companies).collect()}
     assert got == {(1, "A", "Alpha"): (["a", "b"], 2), (2, None, None): (["b"], 1)}
+
+
+def test_matrix_screen_takes_a_smaller_loss_for_no_growth(spark):
+    series = {"LOSS": [-9, 1, 2, 3, -1], "TURN": [-9, 1, 2, 3, 1], "GROW": [10, 1, 2, 3, 12], "FLAT": [10, 1, 2, 3, 11]}
+    cells = spark.createDataFrame([(t, "income", "EBITDA", 0, f"{2019 + i}-12-31", float(v)) for t, values in series.items()
+                                   for i, v in enumerate(values)],
+                                  "ticker string, statement string, label string, label_pos int, period_end string, value double")
+    got = {r.ticker: (r.growth, r.positive_years) for r in screen_ebitda_only(cells).collect()}
+    assert got == {"TURN": (float("inf"), 4), "GROW": (20.0, 5)}
