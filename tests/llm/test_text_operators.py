@@ -187,3 +187,29 @@ def test_quality_counts_and_cutoffs(spark, docs, empty):
     rules = quality.fit_rules(docs, labels)
     assert rules.cutoffs == {} and quality.judge_documents(docs, rules).count() == docs.count()
     assert quality.fit_rules(empty, labels).cutoffs == {} and quality.judge_documents(empty, rules).count() == 0
+
+
+def test_edited_paragraphs_are_grouped_like_all_pairs(spark):
+    """Many edited copies of few made-up paragraphs, which resemble their original more than each other."""
+    r = random.Random(4)
+    texts = []
+    for n in (20, 35, 60):
+        words = sentence(r, n)[:-1].split()
+        texts += [" ".join(words)] * 3
+        for _ in range(40):
+            edited = list(words)
+            for _ in range(r.randint(1, 2)):
+                edited[r.randrange(n)] = r.choice(WORDS) + "x"
+            texts.append(" ".join(edited))
+    sets = [paragraphs.shingles(t.lower().encode().split()) for t in texts]
+    bands = [set(b.tolist()) for b in paragraphs.band_keys(sets)]
+    sets, group = [set(s.tolist()) for s in sets], list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if bands[a] & bands[b] and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+                old, new = group[a], group[b]
+                group = [new if g == old else g for g in group]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r.doc_id for r in paragraphs.repeated_paragraphs(docs).collect() if r.n_spans}
+    assert 10 < len(set(group)) < len(texts) - 10
+    assert got == {i for i, g in enumerate(group) if g in group[:i]}
