@@ -213,3 +213,35 @@ def test_edited_paragraphs_are_grouped_like_all_pairs(spark):
     got = {r.doc_id for r in paragraphs.repeated_paragraphs(docs).collect() if r.n_spans}
     assert 10 < len(set(group)) < len(texts) - 10
     assert got == {i for i, g in enumerate(group) if g in group[:i]}
+
+
+def test_edited_lines_are_grouped_like_all_pairs(spark):
+    """Made-up lines with a changed word or some changed letters, against the edit distance of all pairs."""
+    r = random.Random(6)
+    texts = []
+    for n in (5, 8, 12, 12, 20, 40):
+        words = sentence(r, n)[:-1].lower().split()
+        for changes in (0, 1, 1, 1, n // 8, n // 6):
+            edited = list(words)
+            for at in r.sample(range(n), changes):
+                edited[at] = r.choice(WORDS)
+            texts.append(" ".join(edited))
+    texts += ["ha ha ha ha ha", "ha ha ha ha ho", "abcd efgh ijkl mnop qrst"]
+
+    def distance(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        return row[-1]
+
+    group = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if 5 * distance(texts[a], texts[b]) <= max(len(texts[a]), len(texts[b])):
+                old, new = group[a], group[b]
+                group = [new if g == old else g for g in group]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r.doc_id for r in fuzzy_lines.repeated_lines(docs).collect()}
+    assert got == {i for i, g in enumerate(group) if g in group[:i]} and len(got) > 20
