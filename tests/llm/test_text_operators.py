@@ -245,3 +245,14 @@ def test_edited_lines_are_grouped_like_all_pairs(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     got = {r.doc_id for r in fuzzy_lines.repeated_lines(docs).collect()}
     assert got == {i for i, g in enumerate(group) if g in group[:i]} and len(got) > 20
+
+
+def test_benchmark_items_with_names_first(spark):
+    """Made-up questions: names that begin sentences."""
+    tom = "Tom has 12 apples. Tom buys 3 more apples and gives 5 to his sister today."
+    docs = spark.createDataFrame([
+        (1, tom.replace("Tom", "Anna")), (2, tom.lower()), (3, tom.replace("Tom", "Anna", 1))],
+        "doc_id bigint, text string")
+    items = spark.createDataFrame([(10, tom)], "item_id bigint, text string")
+    got = {(r.doc_id, r.item_id): r.verbatim for r in decontamination.find_benchmark_items(docs, items).collect()}
+    assert got == {(1, 10): False, (2, 10): True, (3, 10): False}
