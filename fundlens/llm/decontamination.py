@@ -111,7 +111,6 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame, share: float = 0.8,
     held = held.withColumn("slots", F.array_distinct(F.transform(slots, lambda p: F.struct(
         _value(p["item"]).alias("item"), _value(p["doc"]).alias("doc")))))
     consistent = F.size(F.array_distinct(F.transform("slots", lambda p: p["item"]))) == F.size("slots")
-    consistent &= F.size(F.array_distinct(F.transform("slots", lambda p: p["doc"]))) == F.size("slots")
     verbatim = F.forall("aligned", lambda p: _value(p["item"]).eqNullSafe(_value(p["doc"])))
     best = F.max(F.struct(verbatim.alias("verbatim"), "found", (-F.col("first_word")).alias("before"), "windows"))
     return held.where(consistent).groupBy("key", "version", "item_id").agg(best.alias("best")).select(
