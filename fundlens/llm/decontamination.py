@@ -95,7 +95,9 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame, share: float = 0.8,
     # A text with words put in or left out holds an item in parts, which only count together.
     parts = hits.groupBy(*pair, "item_at").agg(F.min("doc_at").alias("doc_at")).groupBy(*pair).agg(
         F.count("*").alias("found"), F.mode(F.col("doc_at") - F.col("item_at"), True).alias("first_word"))
-    found = parts.where(F.col("found") >= share * F.col("windows"))
+    # A text may hold several variants of an item, each at its own place.
+    whole = hits.groupBy(*pair, (F.col("doc_at") - F.col("item_at")).alias("first_word")).agg(F.count("*").alias("found"))
+    found = parts.unionByName(whole).where(F.col("found") >= share * F.col("windows")).distinct()
 
     held = found.join(rows.distinct().withColumnsRenamed({"key": "k", "version": "v"}),
                       F.col("key").eqNullSafe(F.col("k")) & (F.col("version") == F.col("v")))

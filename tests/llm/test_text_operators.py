@@ -247,14 +247,15 @@ def test_edited_lines_are_grouped_like_all_pairs(spark):
     assert got == {i for i, g in enumerate(group) if g in group[:i]} and len(got) > 20
 
 
-def test_benchmark_items_with_names_first_and_equal_values(spark):
-    """Made-up questions: names that begin sentences, and values that coincide."""
+def test_benchmark_items_with_names_first_equal_values_and_several_variants(spark):
+    """Made-up questions: names that begin sentences, values that coincide, and a variant before the item itself."""
     tom = "Tom has 12 apples. Tom buys 3 more apples and gives 5 to his sister today."
     bags = "how many kg does Anna carry when Anna takes 12 bags of 3 kg each up the hill today"
+    broken = bags.replace("Anna takes", "Carl takes")
     docs = spark.createDataFrame([
         (1, tom.replace("Tom", "Anna")), (2, tom.lower()), (3, tom.replace("Tom", "Anna", 1)),
-        (4, bags.replace("12", "4").replace("3", "4"))],
+        (4, bags.replace("12", "4").replace("3", "4")), (5, f"{broken} and then {bags}"), (6, broken)],
         "doc_id bigint, text string")
     items = spark.createDataFrame([(10, tom), (11, bags)], "item_id bigint, text string")
     got = {(r.doc_id, r.item_id): r.verbatim for r in decontamination.find_benchmark_items(docs, items).collect()}
-    assert got == {(1, 10): False, (2, 10): True, (3, 10): False, (4, 11): False}
+    assert got == {(1, 10): False, (2, 10): True, (3, 10): False, (4, 11): False, (5, 11): True}
