@@ -259,3 +259,14 @@ def test_benchmark_items_with_names_first_equal_values_and_several_variants(spar
     items = spark.createDataFrame([(10, tom), (11, bags)], "item_id bigint, text string")
     got = {(r.doc_id, r.item_id): r.verbatim for r in decontamination.find_benchmark_items(docs, items).collect()}
     assert got == {(1, 10): False, (2, 10): True, (3, 10): False, (4, 11): False, (5, 11): True}
+
+
+def test_passages_of_short_sentences_are_removed(spark):
+    """Made-up passages of short sentences, which stand after other short sentences in each document."""
+    r = random.Random(9)
+    passage = " ".join(sentence(r, n) for n in (4, 6, 3, 7, 5, 2))
+    before, other, listed = sentence(r, 5), sentence(r, 9), "\n".join(r.sample(WORDS, 40))
+    docs = spark.createDataFrame([(1, f"{before} {passage}"), (2, f"{other} {passage}"), (3, listed)], "doc_id bigint, text string")
+    got = {r.doc_id: r for r in paragraphs.repeated_paragraphs(docs).collect()}
+    assert [got[i].n_removed for i in (1, 2, 3)] == [0, len(passage) + 1, 0]
+    assert [tuple(s) for s in got[2].spans] == [(len(other), len(other) + 1 + len(passage))]
