@@ -270,3 +270,11 @@ def test_passages_of_short_sentences_are_removed(spark):
     got = {r.doc_id: r for r in paragraphs.repeated_paragraphs(docs).collect()}
     assert [got[i].n_removed for i in (1, 2, 3)] == [0, len(passage) + 1, 0]
     assert [tuple(s) for s in got[2].spans] == [(len(other), len(other) + 1 + len(passage))]
+
+
+def test_equal_short_lines_are_removed(spark):
+    """Made-up lines: three and four words repeat when equal, one and two words stay."""
+    docs = spark.createDataFrame([(1, "all rights reserved\nread more about us\nthe end\nyes"),
+                                  (2, "All rights reserved.\nread more about it\nthe end\nyes\nRead more about us!")],
+                                 "doc_id bigint, text string")
+    assert {r.doc_id: r.removed for r in fuzzy_lines.repeated_lines(docs).collect()} == {2: [0, 4]}
