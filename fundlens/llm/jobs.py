@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlens.llm import (decontamination, fuzzy_lines, mixing, paragraphs, personal_data, quality, repeated_bytes, ring,
-                          simhash, token_counts)
+from fundlens.llm import (decontamination, fuzzy_lines, merkle, mixing, paragraphs, personal_data, quality,
+                          repeated_bytes, ring, simhash, token_counts)
 from fundlens.llm.common import row_version, text_of
 
 
@@ -82,3 +82,23 @@ def repeated_byte_runs(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What stays of every document without paragraphs that repeat earlier ones."""
     return paragraphs.repeated_paragraphs(_table(spark, folder, "documents"))
+
+
+def row_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Leaf, subroot, root and proof digest of every document, and a check that finds altered texts.
+
+    Every other document, chosen by its id, is checked with the line breaks taken out of its
+    text: the root computed from it then differs where it had any."""
+    docs = _table(spark, folder, "documents")
+    meta, text = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")], F.col("text")
+    altered = F.when(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, F.replace(text, F.lit("\n"), F.lit(""))).otherwise(text)
+    leaves = docs.select("doc_id", "source", merkle.row_digest(*meta, text).alias("leaf"),
+                         merkle.row_digest(*meta, altered).alias("altered_leaf"))
+    proven = merkle.prove_rows(leaves, "source", "doc_id")
+    proof, root = F.col("merkle.proof"), F.col("merkle.root")
+    siblings = F.aggregate(proof, F.lit(bytearray()), lambda all_, s: F.concat(all_, s["left"], s["right"]))
+    folded = merkle.folded_root(F.col("altered_leaf"), proof)
+    digests = {"leaf": F.col("leaf"), "subroot": F.col("merkle.subroot"), "root": root,
+               "proof_sha256": merkle.combined(siblings), "folded_root": folded}
+    return proven.select("doc_id", *[F.lower(F.hex(d)).alias(name) for name, d in digests.items()],
+                         (folded == root).alias("verified"))
