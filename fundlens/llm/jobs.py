@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlens.llm import (decontamination, fuzzy_lines, merkle, mixing, paragraphs, personal_data, quality,
-                          repeated_bytes, ring, simhash, token_counts)
+from fundlens.llm import (decontamination, divergence, fuzzy_lines, merkle, mixing, paragraphs, personal_data,
+                          quality, repeated_bytes, ring, simhash, token_counts)
 from fundlens.llm.common import row_version, text_of
 
 
@@ -102,3 +102,8 @@ def row_proofs(spark: SparkSession, folder: str) -> DataFrame:
                "proof_sha256": merkle.combined(siblings), "folded_root": folded}
     return proven.select("doc_id", *[F.lower(F.hex(d)).alias(name) for name, d in digests.items()],
                          (folded == root).alias("verified"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and by which ones."""
+    return divergence.compare_sources(_table(spark, folder, "documents"))
