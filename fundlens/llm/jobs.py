@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlens.llm import (decontamination, divergence, fuzzy_lines, merkle, mixing, paragraphs, personal_data,
-                          quality, repeated_bytes, ring, simhash, token_counts)
+from fundlens.llm import (decontamination, divergence, fuzzy_lines, language, merkle, mixing, paragraphs,
+                          personal_data, quality, repeated_bytes, ring, simhash, token_counts)
 from fundlens.llm.common import row_version, text_of
 
 
@@ -107,3 +107,14 @@ def row_proofs(spark: SparkSession, folder: str) -> DataFrame:
 def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
     """How far the sources of each language differ in their words, and by which ones."""
     return divergence.compare_sources(_table(spark, folder, "documents"))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, by a model that never sees a fourth of them.
+
+    That fourth, chosen by the id, is marked as held out and shows how well the model does."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 4 == 2
+    model = language.fit_languages(docs, ~held_out)
+    return language.name_languages(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), "language.*")
