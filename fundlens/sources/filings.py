@@ -2,15 +2,13 @@
 facts (``num.txt``) of each ``YYYYqN`` folder.
 
 Stored tables keep every line as text plus its ``quarter`` and ``line``; the
-readers here cast types.  ``read_dump_folder`` reads the raw TSV files of
-landed folders into the same layout.
+readers here cast types.  ``quarter_folders`` reads the landed text files into
+the same layout.
 """
 
 from __future__ import annotations
 
-import os
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlens.functions import blank_to_null, parse_decimal_rounded, parse_ymd_date
@@ -48,31 +46,3 @@ def read_quarters(submissions: DataFrame, facts: DataFrame, quarters: list[str]
     if quarters is not None:
         out = out.filter(F.col("quarter").isin(list(quarters)))
     return out.select("quarter", F.col("submission_rows").cast("bigint"), F.col("fact_rows").cast("bigint"))
-
-
-def _read_tsv(spark: SparkSession, paths: list[str], fields: list[str]) -> DataFrame:
-    df = (spark.read.option("sep", "\t").option("header", True).option("quote", "\u0000")
-          .option("mode", "PERMISSIVE").option("enforceSchema", False)
-          .csv(paths))
-    present = [c for c in fields if c in df.columns]
-    path = F.col("_metadata.file_path")
-    quarter = F.regexp_extract(path, r"(\d{4}q[1-4])/[^/]+$", 1)
-    # Order of lines within a file: the scan keeps file order per split, and the
-    # split start orders the splits of one file.
-    line = F.monotonically_increasing_id()
-    return df.select(*[F.col(c) for c in present],
-                     *[F.lit(None).cast("string").alias(c) for c in fields if c not in present],
-                     quarter.alias("quarter"), line.alias("line")).select(*fields, "quarter", "line")
-
-
-def read_dump_folder(spark: SparkSession, base: str, quarters: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
-    """Raw (submissions, facts) of landed ``<base>/YYYYqN/{sub,num}.txt`` files,
-    all fields as text, found by header name.  ``quarters`` limits the folders."""
-    pattern = "{" + ",".join(quarters) + "}" if quarters else "[0-9][0-9][0-9][0-9]q[1-4]"
-    subs = _read_tsv(spark, [os.path.join(base, pattern, "sub.txt")], SUBMISSION_FIELDS)
-    nums = _read_tsv(spark, [os.path.join(base, pattern, "num.txt")], FACT_FIELDS)
-    subs = subs.select(*[F.col(c).cast("bigint").alias(c) if c == "cik" else
-                         F.col(c).cast("int").alias(c) if c == "fy" else F.col(c)
-                         for c in SUBMISSION_FIELDS], "quarter", "line")
-    nums = nums.withColumn("qtrs", F.trim("qtrs").try_cast("int"))
-    return subs, nums
