@@ -23,6 +23,7 @@ from fundlens.plans import vendor as _vendor
 from fundlens.plans.annual import best_annual_facts as _best_annual_facts
 from fundlens.plans.annual import build_annual as _build_annual
 from fundlens.plans.companies import load_ticker_map as _load_ticker_map
+from fundlens.plans.trailing import build_trailing_year as _build_trailing_year
 from fundlens.sources import bulk as _bulk_source
 from fundlens.sources import company_facts as cf
 from fundlens.sources import filings as _filings
@@ -56,6 +57,10 @@ def best_annual_facts(spark: SparkSession, folder: str) -> DataFrame:
     return _best_annual_facts(read_table(spark, folder, "company_facts"))
 
 
+def build_trailing_year(spark: SparkSession, folder: str) -> DataFrame:
+    return _build_trailing_year(read_table(spark, folder, "company_facts"))
+
+
 def annual_panel(spark: SparkSession, folder: str) -> DataFrame:
     """The full annual panel (all catalogue concepts) built from the folder's tables."""
     docs = read_table(spark, folder, "company_facts")

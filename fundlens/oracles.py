@@ -15,6 +15,7 @@ from fundlens.plans import facts_sql as f
 from fundlens.plans import listings_sql as l
 from fundlens.plans import matrix_sql as m
 from fundlens.plans import periods_sql as p
+from fundlens.plans import trailing_sql as t
 from fundlens.plans import vendor_sql as v
 from fundlens.sources import readers_sql as r
 
@@ -33,6 +34,7 @@ ORACLE_SQL: dict[str, str] = {
     "load_numeric_facts": f.FACT_TABLE_SQL,
     "extract_company_facts": f.COMPANY_EXTRACT_SQL,
     "build_annual": a.ANNUAL_PANEL_SQL,
+    "build_trailing_year": t.TRAILING_YEAR_SQL,
     "screen_steady_profit": a.STEADY_PROFIT_SQL,
     "screen_income_growth": a.INCOME_GROWTH_SQL,
     "screen_positive_fcf": a.POSITIVE_FCF_SQL,

@@ -86,11 +86,11 @@ def chosen_concept_units(docs: DataFrame) -> DataFrame:
                     F.col("u.unit").alias("unit"), F.col("u.points").alias("points")))
 
 
-def annual_points(docs: DataFrame, zero_as_null: bool = True) -> DataFrame:
+def annual_points(docs: DataFrame, zero_as_null: bool = True, periods: tuple[str, ...] = ("FY",)) -> DataFrame:
     """Usable fiscal-year points of each chosen concept, with their array position.
 
-    A point needs a non-empty form, fp 'FY', a fiscal year and a valid filing
-    date.  Share counts are truncated to whole numbers and keep zero; other
+    A point needs a non-empty form, an fp among ``periods`` (full years by
+    default), a fiscal year and a valid filing date.  Share counts are truncated to whole numbers and keep zero; other
     values must parse and, unless ``zero_as_null`` is False, be non-zero (a
     reported zero is then treated as missing and a lower-ranked point wins)."""
     units = chosen_concept_units(docs)
@@ -103,10 +103,10 @@ def annual_points(docs: DataFrame, zero_as_null: bool = True) -> DataFrame:
     money = F.when(money_val != 0, money_val) if zero_as_null else money_val
     value = F.when(F.col("kind") == "shares", share_val).otherwise(money)
     return (pts
-            .filter(F.col("p.form").isNotNull() & (F.col("p.form") != "") & (F.col("p.fp") == "FY")
+            .filter(F.col("p.form").isNotNull() & (F.col("p.form") != "") & F.col("p.fp").isin(list(periods))
                     & F.col("p.fy").isNotNull())
             .select("cik", "concept", "concept_pos", "kind", "taxonomy", "tag", "unit", "point_pos",
-                    F.col("p.fy").cast("int").alias("fy"), F.col("p.form").alias("form"),
+                    F.col("p.fy").cast("int").alias("fy"), F.col("p.fp").alias("fp"), F.col("p.form").alias("form"),
                     filed.alias("filed"), parse_iso_date("p.end").alias("end_date"),
                     F.col("p.accn").alias("accn"), value.alias("value"))
             .filter(F.col("filed").isNotNull() & F.col("value").isNotNull()))
