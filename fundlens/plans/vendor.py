@@ -65,28 +65,42 @@ def stale_tickers(statements: DataFrame, as_of: Column, hours: int = 24) -> Data
         "ticker", "last_fetched_at")
 
 
-def yearly_records(latest: DataFrame, cap: int) -> DataFrame:
-    """Records of the latest fetch with position below ``cap`` and a positive
-    year; per statement and year the last record of the array wins."""
-    recs = latest.filter(F.col("error_message").isNull() & (F.col("pos") < cap)).withColumn(
-        "year", parse_year("calendar_year", "date")).filter(F.col("year").isNotNull())
-    key = ["ticker", "statement", "year"]
-    payload = [c for c in recs.columns if c not in key]
-    last = recs.groupBy(*key).agg(F.max_by(F.struct(*payload), F.col("pos")).alias("_r"))
-    return last.select(*key, *[F.col("_r")[c].alias(c) for c in payload]).select(*recs.columns)
+_DEPRECIATION = "depreciation_and_amortization"
+RECORD_FIELDS = {"income": [*INCOME_MEASURES, _DEPRECIATION, "date", "filling_date", "reported_currency"],
+                 "balance": BALANCE_MEASURES, "cash_flow": [*CASH_FLOW_MEASURES, _DEPRECIATION]}
 
 
-def complete_tickers(latest: DataFrame, recs: DataFrame, required: list[str]) -> DataFrame:
-    """Tickers of the latest fetch without error rows and with at least one
-    usable record in each ``required`` statement."""
-    errors = latest.filter(F.col("error_message").isNotNull()).select("ticker").distinct()
-    have = (recs.filter(F.col("statement").isin(required)).groupBy("ticker")
-            .agg(F.countDistinct("statement").alias("_n")).filter(F.col("_n") == len(required)).select("ticker"))
-    return have.join(errors, "ticker", "left_anti")
+def records_by_year(latest: DataFrame, cap: int) -> DataFrame:
+    """One row per ticker and year with a struct per statement: its last record of that year.
 
+    ``latest`` holds the rows of each ticker's latest fetch.  Only records at
+    positions below ``cap`` with a positive year count.  Other rows leave a row
+    with a NULL year, so no ticker gets lost; ``errors`` holds the statements'
+    messages."""
+    usable = F.col("error_message").isNull() & (F.col("pos") < cap)
+    dated = latest.withColumn("year", F.when(usable, parse_year("calendar_year", "date")))
 
-def _statement(recs: DataFrame, name: str, cols: list) -> DataFrame:
-    return recs.filter(F.col("statement") == name).select("ticker", "year", *cols)
+    def last_record(statement: str) -> Column:
+        at = F.when(F.col("year").isNotNull() & (F.col("statement") == statement), F.col("pos"))
+        return F.max_by(F.struct(*RECORD_FIELDS[statement]), at).alias(statement)
+
+    messages = [F.min(F.when(F.col("statement") == s, F.col("error_message"))).alias(s) for s in STATEMENTS]
+    return dated.groupBy("ticker", "year").agg(*map(last_record, STATEMENTS), F.struct(*messages).alias("errors"))
+
+
+def _of_ticker(value: Column) -> Column:
+    """An aggregate over a ticker's years, which are few."""
+    return value.over(Window.partitionBy("ticker"))
+
+
+def failed_tickers(statements: DataFrame, cap: int = 5) -> DataFrame:
+    """(ticker, reject_reason) of tickers whose latest fetch gives no annual rows."""
+    found = records_by_year(latest_fetch(statements), cap).groupBy("ticker").agg(
+        *[F.struct(F.min(f"errors.{s}").alias("error"), F.count(s).alias("years")).alias(s) for s in STATEMENTS])
+    reasons = [F.coalesce(F.concat(F.lit(f"{s}: "), F.col(s)["error"]),
+                          F.when(F.col(s)["years"] == 0, F.lit(f"{s}: no records"))) for s in STATEMENTS]
+    return found.select("ticker", F.nullif(F.concat_ws("; ", *reasons), F.lit("")).alias("reject_reason")).where(
+        "reject_reason is not null")
 
 
 VENDOR_ANNUAL_COLUMNS = ["ticker", "year", "revenue", "cost_of_revenue", "gross_profit", "operating_income",
@@ -107,32 +121,27 @@ def build_vendor_annual(statements: DataFrame, as_of: Column | None = None, stor
     latest = latest_fetch(statements)
     if store is not None and as_of is not None:
         latest = not_updated_since(store, latest, "ticker", "updated_at", as_of)
-    recs = yearly_records(latest, cap)
-    ok = complete_tickers(latest, recs, STATEMENTS)
-    recs = recs.join(ok, "ticker", "left_semi")
-    inc = _statement(recs, "income", [*INCOME_MEASURES, F.col("depreciation_and_amortization").alias("_da_is"),
-                                      F.coalesce(F.col("filling_date"), F.col("date")).alias("_report"),
-                                      F.col("reported_currency").alias("currency")])
-    bal = _statement(recs, "balance", [*BALANCE_MEASURES])
-    cfs = _statement(recs, "cash_flow", [*CASH_FLOW_MEASURES, F.col("depreciation_and_amortization").alias("_da_cf")])
-    both = inc.join(cfs, ["ticker", "year"], "full_outer").join(bal, ["ticker", "year"], "full_outer")
+    complete = F.lit(True)
+    for s in STATEMENTS:
+        complete = complete & (_of_ticker(F.count(s)) > 0) & (_of_ticker(F.count(f"errors.{s}")) == 0)
+    both = records_by_year(latest, cap).withColumn("complete", complete).where("complete and year is not null")
     money = "decimal(28,4)"
 
     def m(c):
         return F.when(~F.isnan(F.col(c)), F.col(c)).cast(money)
+
+    renamed = {"cash_and_equivalents": "cash_and_cash_equivalents"}
+    measures = [c for c in VENDOR_ANNUAL_COLUMNS if renamed.get(c, c) in
+                [*INCOME_MEASURES, *BALANCE_MEASURES, *CASH_FLOW_MEASURES]]
+    source = {f: s for s in STATEMENTS for f in RECORD_FIELDS[s]}
     return both.select(
-        "ticker", F.col("year").cast("int").alias("year"), m("revenue").alias("revenue"),
-        F.lit(None).cast(money).alias("cost_of_revenue"), m("gross_profit").alias("gross_profit"),
-        m("operating_income").alias("operating_income"), m("interest_expense").alias("interest_expense"),
-        m("income_before_tax").alias("income_before_tax"), m("net_income").alias("net_income"),
-        m("ebitda").alias("ebitda"), m("eps").alias("eps"), m("total_assets").alias("total_assets"),
-        m("total_liabilities").alias("total_liabilities"), m("total_debt").alias("total_debt"),
-        m("total_equity").alias("total_equity"), m("cash_and_cash_equivalents").alias("cash_and_equivalents"),
-        m("operating_cash_flow").alias("operating_cash_flow"), m("capital_expenditure").alias("capital_expenditure"),
-        m("free_cash_flow").alias("free_cash_flow"), m("dividends_paid").alias("dividends_paid"),
-        F.coalesce(m("_da_cf"), m("_da_is")).alias("depreciation_amortization"),
-        parse_iso_date("_report").alias("report_date"), "currency",
-        F.lit(ANNUAL_SOURCE).alias("source_api"))
+        "ticker", F.col("year").cast("int").alias("year"),
+        *[m(f"{source[renamed.get(c, c)]}.{renamed.get(c, c)}").alias(c) for c in measures],
+        F.lit(None).cast(money).alias("cost_of_revenue"),
+        F.coalesce(m(f"cash_flow.{_DEPRECIATION}"), m(f"income.{_DEPRECIATION}")).alias("depreciation_amortization"),
+        parse_iso_date(F.coalesce("income.filling_date", "income.date")).alias("report_date"),
+        F.col("income.reported_currency").alias("currency"),
+        F.lit(ANNUAL_SOURCE).alias("source_api")).select(*VENDOR_ANNUAL_COLUMNS)
 
 
 VENDOR_ANNUAL_OUTPUT = ["ticker", "year", "revenue", "cost_of_revenue", "gross_profit", "operating_income",
@@ -153,29 +162,32 @@ def _nan_null(c: str) -> Column:
     return F.when(~F.isnan(F.col(c)), F.col(c))
 
 
-def summarize_series(series: DataFrame, tickers: DataFrame, years: int = 5, money: str | None = "decimal(28,4)",
+def summarize_series(series: DataFrame, years: int = 5, money: str | None = "decimal(28,4)",
                      source: str | None = SUMMARY_SOURCE) -> DataFrame:
-    """Five-point summary per ticker from ``series`` (ticker, year, order,
-    ebitda, fcf); ``tickers`` (ticker, error) lists every ticker to report,
-    with an error message for those that already failed.
+    """Five-point summary per ticker from ``series`` (ticker, year, order, ebitda,
+    fcf, error), which has a row for every ticker to report.
 
     The latest ``years`` points where both measures exist are kept; fewer is
-    a failure.  A failed ticker has NULL metrics and a non-empty message."""
-    last = latest_valid_rows(series, "ticker", "order", ["ebitda", "fcf"], years)
-    agg = last.groupBy("ticker").agg(
-        F.max("valid_rows").alias("_n"),
-        F.max_by("year", "order").cast("int").alias("latest_data_year"),
-        F.min_by("year", "order").cast("int").alias("earliest_data_year"),
-        F.sum(F.when(F.col("ebitda") > 0, 1).otherwise(0)).cast("int").alias("positive_ebitda_years_count"),
-        F.sum(F.when(F.col("fcf") > 0, 1).otherwise(0)).cast("int").alias("positive_fcf_years_count"),
-        F.max_by("ebitda", "order").alias("ebitda_latest"),
-        F.min_by("ebitda", "order").alias("ebitda_earliest"),
-        F.max_by("fcf", "order").alias("fcf_latest"))
-    j = tickers.join(agg, "ticker", "left")
-    failed_msg = F.coalesce(
-        F.col("error"),
-        F.when(F.coalesce(F.col("_n"), F.lit(0)) < years,
-               F.format_string("only %d of %d years have figures", F.coalesce(F.col("_n"), F.lit(0)).cast("int"), F.lit(years))))
+    a failure, and so is an ``error``.  A failed ticker has NULL metrics and a
+    non-empty message."""
+    valid = F.col("ebitda").isNotNull() & F.col("fcf").isNotNull()
+    newest = Window.partitionBy("ticker").orderBy(valid.desc(), F.col("order").desc())
+    ranked = series.withColumn("_kept", valid & (F.row_number().over(newest) <= years))
+
+    def kept(c: str) -> Column:
+        return F.when(F.col("_kept"), F.col(c))
+
+    def positive(c: str) -> Column:
+        return F.sum(F.when(kept(c) > 0, 1).otherwise(0)).cast("int")
+    j = ranked.groupBy("ticker").agg(
+        F.max("error").alias("error"), F.count(kept("order")).cast("int").alias("_n"),
+        F.max_by("year", kept("order")).cast("int").alias("latest_data_year"),
+        F.min_by("year", kept("order")).cast("int").alias("earliest_data_year"),
+        positive("ebitda").alias("positive_ebitda_years_count"), positive("fcf").alias("positive_fcf_years_count"),
+        F.max_by("ebitda", kept("order")).alias("ebitda_latest"), F.min_by("ebitda", kept("order")).alias("ebitda_earliest"),
+        F.max_by("fcf", kept("order")).alias("fcf_latest"))
+    failed_msg = F.coalesce(F.col("error"), F.when(
+        F.col("_n") < years, F.format_string("only %d of %d years have figures", F.col("_n"), F.lit(years))))
     failed = failed_msg.isNotNull()
 
     def ok(c: Column) -> Column:
@@ -199,53 +211,34 @@ def summarize_series(series: DataFrame, tickers: DataFrame, years: int = 5, mone
     return out
 
 
-def statement_series(statements: DataFrame, cap: int = 7) -> tuple[DataFrame, DataFrame]:
-    """(EBITDA/FCF series per ticker and year, tickers with failure messages)
-    from the latest fetch's income and cash-flow statements.
+def statement_series(statements: DataFrame, cap: int = 7) -> DataFrame:
+    """EBITDA and FCF per ticker and year, with the ticker's failure message, from
+    the latest fetch's income and cash-flow statements.
 
     EBITDA is the reported figure when any year has it; otherwise operating
     income + D&A, with income D&A when any year has it, else cash-flow D&A,
     never mixed by year.  FCF is CFO + capex with NULL capex as 0, and needs a
     CFO and a capex in some year."""
-    latest = latest_fetch(statements)
-    recs = yearly_records(latest, cap)
-    err_rows = latest.filter(F.col("error_message").isNotNull() & F.col("statement").isin("income", "cash_flow"))
-    errors = err_rows.groupBy("ticker").agg(
-        F.concat(F.lit("the fetch failed: "), F.min("error_message")).alias("_api_err"))
-    have = (recs.filter(F.col("statement").isin("income", "cash_flow")).groupBy("ticker")
-            .agg(F.countDistinct("statement").alias("_n")))
-    inc = recs.filter(F.col("statement") == "income").select(
-        "ticker", "year", _nan_null("ebitda").alias("rep"), _nan_null("operating_income").alias("oi"),
-        _nan_null("depreciation_and_amortization").alias("da_is"))
-    cfs = recs.filter(F.col("statement") == "cash_flow").select(
-        "ticker", "year", _nan_null("operating_cash_flow").alias("cfo"),
-        _nan_null("capital_expenditure").alias("capex"), _nan_null("depreciation_and_amortization").alias("da_cf"))
-    t = Window.partitionBy("ticker")
-    inc = inc.withColumn("_has_rep", F.count("rep").over(t) > 0).withColumn("_has_da_is", F.count("da_is").over(t) > 0)
-    cfs = cfs.withColumn("_has_cfo", F.count("cfo").over(t) > 0).withColumn("_has_capex", F.count("capex").over(t) > 0)
-    j = inc.join(cfs, ["ticker", "year"], "full_outer")
-    tw = Window.partitionBy("ticker")
-    j = (j.withColumn("_rep_mode", F.max("_has_rep").over(tw))
-         .withColumn("_da_is_mode", F.max("_has_da_is").over(tw))
-         .withColumn("_fcf_ok", F.max("_has_cfo").over(tw) & F.max("_has_capex").over(tw)))
-    ebitda = (F.when(F.col("_rep_mode"), F.col("rep"))
-              .when(F.col("_da_is_mode"), F.col("oi") + F.col("da_is"))
+    rows = records_by_year(latest_fetch(statements), cap).select(
+        "ticker", "year", "income", "cash_flow", F.least("errors.income", "errors.cash_flow").alias("message"),
+        _nan_null("income.ebitda").alias("rep"), _nan_null("income.operating_income").alias("oi"),
+        _nan_null(f"income.{_DEPRECIATION}").alias("da_is"), _nan_null(f"cash_flow.{_DEPRECIATION}").alias("da_cf"),
+        _nan_null("cash_flow.operating_cash_flow").alias("cfo"), _nan_null("cash_flow.capital_expenditure").alias("capex"))
+
+    def known(c: str) -> Column:
+        return _of_ticker(F.count(c)) > 0
+    ebitda = (F.when(known("rep"), F.col("rep")).when(known("da_is"), F.col("oi") + F.col("da_is"))
               .otherwise(F.col("oi") + F.col("da_cf")))
-    fcf = F.when(F.col("_fcf_ok"), F.col("cfo") + F.coalesce(F.col("capex"), F.lit(0.0)))
-    series = j.select("ticker", "year", F.col("year").alias("order"), ebitda.alias("ebitda"), fcf.alias("fcf"))
-    tickers = (statements.select("ticker").distinct()
-               .join(errors, "ticker", "left").join(have, "ticker", "left")
-               .select("ticker", F.coalesce(
-                   F.col("_api_err"),
-                   F.when(F.coalesce(F.col("_n"), F.lit(0)) < 2, F.lit("income or cash-flow statements are missing"))
-               ).alias("error")))
-    return series, tickers
+    fcf = F.when(known("cfo") & known("capex"), F.col("cfo") + F.coalesce(F.col("capex"), F.lit(0.0)))
+    error = F.coalesce(F.concat(F.lit("the fetch failed: "), _of_ticker(F.min("message"))),
+                       F.when(~(known("income") & known("cash_flow")), F.lit("income or cash-flow statements are missing")))
+    return rows.select("ticker", "year", F.col("year").alias("order"), ebitda.alias("ebitda"), fcf.alias("fcf"),
+                       error.alias("error"))
 
 
 def summarize_statements(statements: DataFrame, years: int = 5, cap: int = 7) -> DataFrame:
     """Five-year EBITDA and FCF summary per ticker from vendor statements."""
-    series, tickers = statement_series(statements, cap)
-    return summarize_series(series, tickers, years)
+    return summarize_series(statement_series(statements, cap), years)
 
 
 SUMMARY_OUTPUT = [c for c in SUMMARY_COLUMNS if c != "last_error_message"]
