@@ -18,6 +18,7 @@ from fundlens.plans import filing_reports as _reports
 from fundlens.plans import listings as _listings
 from fundlens.plans import matrix as _matrix
 from fundlens.plans import period_screens as _period_screens
+from fundlens.plans import positional as _positional
 from fundlens.plans import restatements as _restatements
 from fundlens.plans import vendor as _vendor
 from fundlens.plans.annual import best_annual_facts as _best_annual_facts
@@ -261,6 +262,11 @@ def build_bulk_financials(spark: SparkSession, folder: str) -> DataFrame:
     return _bulk.build_bulk_financials(read_table(spark, folder, "bulk_statements")).select(*_bulk.BULK_OUTPUT)
 
 
+def overlay_statements(spark: SparkSession, folder: str) -> DataFrame:
+    return _positional.overlay_statements(read_table(spark, folder, "positional_statements")).select(
+        *_positional.OVERLAY_OUTPUT)
+
+
 def build_filing_reports(spark: SparkSession, folder: str) -> DataFrame:
     return _reports.build_filing_reports(read_table(spark, folder, "report_index"),
                                          read_table(spark, folder, "report_facts")).select(*_reports.REPORT_OUTPUT)

@@ -15,6 +15,7 @@ from fundlens.plans import facts_sql as f
 from fundlens.plans import listings_sql as l
 from fundlens.plans import matrix_sql as m
 from fundlens.plans import periods_sql as p
+from fundlens.plans import positional_sql as po
 from fundlens.plans import trailing_sql as t
 from fundlens.plans import vendor_sql as v
 from fundlens.sources import readers_sql as r
@@ -55,6 +56,7 @@ ORACLE_SQL: dict[str, str] = {
     "summarize_matrix": m.MATRIX_SUMMARY_SQL,
     "flatten_company_facts": r.FLATTEN_COMPANY_FACTS_SQL,
     "build_bulk_financials": b.BULK_FINANCIALS_SQL,
+    "overlay_statements": po.OVERLAY_STATEMENTS_SQL,
     "build_filing_reports": fr.FILING_REPORTS_SQL,
     "reconcile_facts": f.RECONCILE_SQL,
     "build_vendor_annual": v.VENDOR_ANNUAL_SQL,

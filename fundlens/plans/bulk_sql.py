@@ -1,11 +1,11 @@
 """Reference SQL (DuckDB) for the bulk statement combine."""
 
-from fundlens.plans.bulk import BULK_MEASURES
+from fundlens.plans.bulk import BULK_MEASURES, BULK_OUTPUT
 
 
 def _measures() -> str:
     out = []
-    for name, src, stmts in BULK_MEASURES:
+    for name, src, stmts in [m for m in BULK_MEASURES if m[0] in BULK_OUTPUT]:
         picks = ", ".join(f"max(CASE WHEN statement = '{s}' AND isfinite({src}) THEN {src} END)" for s in stmts)
         out.append(f"coalesce({picks}) AS {name}")
     return ",\n         ".join(out)

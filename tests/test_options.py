@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from fundlens.plans import annual_screens as screens
 from fundlens.plans.annual import best_annual_facts
-from fundlens.plans.bulk import build_bulk_financials, overlay_statements, rejected_bulk_periods
+from fundlens.plans.bulk import build_bulk_financials, rejected_bulk_periods
 from fundlens.operators.upsert import conform_to_schema
 from fundlens.plans.facts import ANNUAL_FILING_FORMS, build_periods, load_numeric_facts
 from fundlens.sources.company_facts import DOCUMENT_SCHEMA
@@ -96,7 +96,7 @@ def test_period_grain_and_empty_rows(spark):
     assert build_periods(only_derived).count() == 1
 
 
-def test_bulk_metadata_universe_and_overlay(spark, data_dir):
+def test_bulk_metadata_and_universe(spark, data_dir):
     raw = read_table(spark, f"{data_dir}/sf0.001", "bulk_statements")
     strict = build_bulk_financials(raw)
     loose = build_bulk_financials(raw, coalesce_metadata=True)
@@ -109,17 +109,6 @@ def test_bulk_metadata_universe_and_overlay(spark, data_dir):
     assert {r.ticker for r in only.collect()} == {one}
     assert only.count() == strict.filter(F.col("ticker") == one).count()
 
-    # made-up decoded positional statements sharing a measure
-    st = spark.createDataFrame([
-        ("AAA", "income", 2023, "FY", {"Revenue": 10.0, "Depreciation": 1.0}),
-        ("AAA", "cash_flow", 2023, "FY", {"Depreciation": 2.0, "Capex": -3.0}),
-        ("AAA", "balance", 2023, "FY", {"Assets": 50.0, "Depreciation": 1.5}),
-        ("AAA", "balance", 2022, "FY", {"Assets": 40.0})],
-        "ticker string, statement string, fiscal_year int, fiscal_period string, values map<string,double>")
-    out = {r.fiscal_year: r["values"] for r in overlay_statements(st).collect()}
-    assert out[2023] == {"Revenue": 10.0, "Depreciation": 2.0, "Capex": -3.0, "Assets": 50.0}
-    assert out[2022] == {"Assets": 40.0}
-
 
 def test_depreciation_on_the_income_statement_alone(spark):
     rows = [("A", 1, "income", 2023, "FY", None, 40.0), ("A", 1, "cash_flow", 2023, "FY", 9.0, None),

@@ -12,7 +12,7 @@ from fundlens import jobs
 from fundlens.oracles import ORACLE_SQL
 
 TABLES = ["submissions", "numeric_facts", "company_facts", "ticker_map", "vendor_statements", "listings",
-          "statement_matrix", "bulk_statements", "report_index", "report_facts"]
+          "statement_matrix", "bulk_statements", "report_index", "report_facts", "positional_statements"]
 
 
 def _norm(v):
