@@ -28,6 +28,7 @@ from fundlens.plans.trailing import build_trailing_year as _build_trailing_year
 from fundlens.sources import bulk as _bulk_source
 from fundlens.sources import company_facts as cf
 from fundlens.sources import filings as _filings
+from fundlens.sources import positional as _positional_source
 from fundlens.sources.tables import read_table
 
 ANNUAL_OUTPUT = ["cik", "year", "ticker", "company_name", "form", "filed_date", "period_end_date",
@@ -262,6 +263,10 @@ def build_bulk_financials(spark: SparkSession, folder: str) -> DataFrame:
     return _bulk.build_bulk_financials(read_table(spark, folder, "bulk_statements")).select(*_bulk.BULK_OUTPUT)
 
 
+def read_positional_statements(spark: SparkSession, folder: str) -> DataFrame:
+    return _positional_source.read_positional_statements(read_table(spark, folder, "positional_statements"))
+
+
 def overlay_statements(spark: SparkSession, folder: str) -> DataFrame:
     return _positional.overlay_statements(read_table(spark, folder, "positional_statements")).select(
         *_positional.OVERLAY_OUTPUT)

@@ -23,23 +23,26 @@ PAGE_SCHEMA = T.StructType([
 
 
 def read_scanner_pages(spark: SparkSession, path: str) -> DataFrame:
-    """One row per page item: page_file, item_pos (0-based), symbol (``s``,
-    else the first value), and ``values`` as raw JSON text.  Pages that are
+    """One row per page item: page_file, page, item_pos (0-based), symbol (``s``,
+    else the first value), and ``values`` as raw JSON text.  ``page`` is the number
+    after "page" in the name of the file or of its folder.  Pages that are
     not JSON objects with a ``data`` list give no rows."""
     raw = (spark.read.schema(PAGE_SCHEMA).option("multiLine", True).option("mode", "PERMISSIVE").json(path)
            .select(F.col("_metadata.file_path").alias("page_file"), "data"))
     items = raw.select("page_file", F.posexplode("data").alias("item_pos", "item")).filter(F.col("item").isNotNull())
     first = F.try_element_at(F.col("item.d"), F.lit(1))
-    return items.select("page_file", F.col("item_pos").cast("int").alias("item_pos"),
+    page = F.regexp_extract("page_file", r"page[=_-]?(\d+)[^/]*(/[^/]*)?$", 1).try_cast("int")
+    return items.select("page_file", page.alias("page"), F.col("item_pos").cast("int").alias("item_pos"),
                         F.coalesce(F.col("item.s"), first).alias("symbol"), F.col("item.d").alias("values"))
 
 
 def scanner_fundamentals(items: DataFrame) -> DataFrame:
-    """symbol, ebitda_series (first value) and fcf_series (second value) of
+    """page, symbol, ebitda_series (first value) and fcf_series (second value) of
     fundamentals page items, as arrays of doubles, newest first; a value that
-    is not a numeric list is NULL."""
+    is not a numeric list is NULL.  A symbol that a page lists again keeps its first item there."""
     series = T.ArrayType(T.DoubleType())
-    return items.select(
-        "symbol",
+    first = items.groupBy("page_file", "page", "symbol").agg(F.min_by("values", "item_pos").alias("values"))
+    return first.select(
+        "page", "symbol",
         F.from_json(F.try_element_at(F.col("values"), F.lit(1)), series).alias("ebitda_series"),
         F.from_json(F.try_element_at(F.col("values"), F.lit(2)), series).alias("fcf_series"))
