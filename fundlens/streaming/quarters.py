@@ -13,6 +13,8 @@ partitions once.  The reductions are order-independent (latest (quarter,
 line) wins for a fact, earliest for a filing and a co-registrant), so
 
 * replaying a quarter already merged rewrites its partitions with the same rows,
+* a batch becomes visible in one step: one that stops between writing and
+  publishing its partitions leaves the stores as they were,
 * a restart after a stop or a lost executor re-runs at most the unfinished
   batch, which then merges to the same rows, and
 * the published table equals a batch load over the same quarters, including
@@ -31,6 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fundlens.operators.partitioned import PartitionedTable
 from fundlens.operators.upsert import VersionedTable
 from fundlens.plans.facts import (VERSION_COLUMNS, fact_table, fact_versions, filing_listings, first_listing,
                                   reduce_fact_versions, usable_facts)
@@ -47,36 +50,6 @@ RAW_FACT_SCHEMA = T.StructType([
 ])
 
 
-class QuarterPartitions:
-    """A Parquet table partitioned by ``quarter`` whose partitions are
-    replaced one quarter at a time (dynamic partition overwrite)."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-
-    def exists(self) -> bool:
-        """True once a partition has been committed; the staging folder of an
-        unfinished first write does not count (partitions move in at commit)."""
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(p):
-            return False
-        return any(st.isDirectory() and st.getPath().getName().startswith("quarter=") for st in fs.listStatus(p))
-
-    def read(self, quarters: list[str] | None = None) -> DataFrame | None:
-        if not self.exists():
-            return None
-        df = self.spark.read.parquet(self.path)
-        return df if quarters is None else df.filter(F.col("quarter").isin(quarters))
-
-    def replace(self, rows: DataFrame) -> None:
-        """Overwrite the partitions of the quarters present in ``rows``."""
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("quarter").parquet(self.path))
-
-
 class FactStore:
     """The fact table's two merge stores under ``root``: reduced fact versions
     and reduced filing listings, both partitioned by dump quarter.
@@ -84,8 +57,8 @@ class FactStore:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.facts = QuarterPartitions(spark, os.path.join(root, "fact_versions"))
-        self.filings = QuarterPartitions(spark, os.path.join(root, "filing_listings"))
+        self.facts = PartitionedTable(spark, os.path.join(root, "fact_versions"), "quarter")
+        self.filings = PartitionedTable(spark, os.path.join(root, "filing_listings"), "quarter")
         self.quarters = VersionedTable(spark, os.path.join(root, "merged_submission_quarters"))
 
     def merged_quarters(self) -> set[str]:
@@ -99,15 +72,16 @@ class FactStore:
 
     def merge(self, raw_submissions: DataFrame, raw_facts: DataFrame, quarters: list[str]) -> None:
         """Merge raw filing and fact lines of ``quarters`` into the stores (idempotent)."""
+        parts = [f"quarter={q}" for q in quarters]
         listings = filing_listings(raw_submissions).select(*LISTING_COLUMNS)
-        stored_l = self.filings.read(quarters)
+        stored_l = self.filings.read(parts)
         if stored_l is not None:
             listings = stored_l.select(*LISTING_COLUMNS).unionByName(listings)
         self.filings.replace(first_listing(listings))
 
         valid, _ = usable_facts(raw_facts)
         versions = fact_versions(valid).select(*VERSION_COLUMNS)
-        stored_f = self.facts.read(quarters)
+        stored_f = self.facts.read(parts)
         if stored_f is not None:
             versions = stored_f.select(*VERSION_COLUMNS).unionByName(versions)
         self.facts.replace(reduce_fact_versions(versions))

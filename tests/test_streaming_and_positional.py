@@ -2,8 +2,10 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from fundlens.operators.upsert import VersionedTable
 from fundlens.plans.facts import FACT_COLUMNS, load_numeric_facts
 from fundlens.sources.positional import (POSITIONAL_SCHEMA, read_positional_statements, read_ticker_list,
                                          ticker_list_from_table)
@@ -48,6 +50,35 @@ def test_stream_equals_batch_and_restart_changes_nothing(spark, data_dir, scratc
     assert _rows(FactStore(spark, store).table()) == expected
 
 
+def test_a_batch_that_stops_before_its_commit_loses_nothing(spark, data_dir, scratch, monkeypatch):
+    folder = f"{data_dir}/sf0.001"
+    subs, nums = read_table(spark, folder, "submissions"), read_table(spark, folder, "numeric_facts")
+    quarters = sorted(r.quarter for r in nums.select("quarter").distinct().collect())
+    landing, store, ckpt = (os.path.join(scratch, p) for p in ("landing", "store", "ckpt"))
+    land_quarters(subs, nums, landing, quarters[:5])
+    ingest_new_quarters(spark, landing, store, ckpt, files_per_batch=1000).awaitTermination()
+    before = _rows(FactStore(spark, store).table())
+
+    commit = VersionedTable.write
+
+    def stop(table, rows):
+        if table.path.endswith("fact_versions/manifest"):
+            raise RuntimeError("stopped before the commit")
+        return commit(table, rows)
+
+    # Quarter 5 is new, and quarter 4 is merged again.
+    land_quarters(subs, nums, landing, quarters[4:6])
+    with monkeypatch.context() as patched:
+        patched.setattr(VersionedTable, "write", stop)
+        with pytest.raises(Exception, match="stopped before the commit"):
+            ingest_new_quarters(spark, landing, store, ckpt, files_per_batch=1000).awaitTermination()
+    assert _rows(FactStore(spark, store).table()) == before
+
+    ingest_new_quarters(spark, landing, store, ckpt, files_per_batch=1000).awaitTermination()
+    some = F.col("quarter").isin(quarters[:6])
+    assert _rows(FactStore(spark, store).table()) == _rows(load_numeric_facts(subs.filter(some), nums.filter(some)))
+
+
 def test_positional_documents(spark):
     cols = ["SimFinId", "Ticker", "Fiscal Period", "Fiscal Year", "Report Date", "Publish Date", "Currency",
             "Revenue", "Net Income"]
