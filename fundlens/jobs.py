@@ -25,6 +25,7 @@ from fundlens.plans.annual import best_annual_facts as _best_annual_facts
 from fundlens.plans.annual import build_annual as _build_annual
 from fundlens.plans.companies import load_ticker_map as _load_ticker_map
 from fundlens.plans.trailing import build_trailing_year as _build_trailing_year
+from fundlens.session import written
 from fundlens.sources import bulk as _bulk_source
 from fundlens.sources import company_facts as cf
 from fundlens.sources import filings as _filings
@@ -154,7 +155,9 @@ def build_periods(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def screen_ebitda_cagr(spark: SparkSession, folder: str) -> DataFrame:
-    return _period_screens.screen_ebitda_cagr(period_table(spark, folder), load_ticker_map(spark, folder))
+    # The screen reads the table twice: for its latest year and for the rows of the last years.
+    periods = written(period_table(spark, folder), "periods")
+    return _period_screens.screen_ebitda_cagr(periods, load_ticker_map(spark, folder))
 
 
 def screen_ebitda_total_growth(spark: SparkSession, folder: str) -> DataFrame:
@@ -286,7 +289,8 @@ def compare_annual_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_shortlist(spark: SparkSession, folder: str) -> DataFrame:
     """Companies that pass any screen keyed by company, with the screens they pass."""
-    panel, periods, companies = annual_panel(spark, folder), period_table(spark, folder), load_ticker_map(spark, folder)
+    panel = written(annual_panel(spark, folder), "annual")
+    periods, companies = written(period_table(spark, folder), "periods"), load_ticker_map(spark, folder)
     return _comparisons.build_shortlist({
         "screen_steady_profit": screens.screen_steady_profit(panel),
         "screen_income_growth": screens.screen_income_growth(panel),

@@ -28,7 +28,7 @@ def screen_ebitda_cagr(periods: DataFrame, companies: DataFrame, years: int = 5,
     fiscal year, then period end; at each row of year G the frame is it and
     the four rows before.  A full frame with at least three positive EBITDA and
     three positive FCF rows passes on a turnaround (first <= 0 < last, CAGR
-    +infinity) or a CAGR of at least 15 %.  G is a scalar subquery."""
+    +infinity) or a CAGR of at least 15 %, greatest growth first.  G is a scalar subquery."""
     annual = periods.filter((F.col("period_duration_qtrs") == 4) & F.col("fiscal_year").isNotNull())
     g = annual.agg(F.max("fiscal_year")).scalar()
     recent = annual.filter(F.col("fiscal_year").between(g - (years - 1), g)).select(
@@ -50,7 +50,8 @@ def screen_ebitda_cagr(periods: DataFrame, companies: DataFrame, years: int = 5,
               .filter(F.col("is_turnaround") | (F.col("ebitda_cagr") >= min_cagr)))
     named = _attach_names(passed, companies, "N/A")
     return named.select("cik", "ticker", "company_name", F.col("fiscal_year").cast("int").alias("screening_end_year"),
-                        "positive_ebitda_count", "positive_fcf_count", "ebitda_cagr", "is_turnaround")
+                        "positive_ebitda_count", "positive_fcf_count", "ebitda_cagr", "is_turnaround").orderBy(
+        F.desc("ebitda_cagr"), "cik")
 
 
 def screen_ebitda_total_growth(periods: DataFrame, companies: DataFrame, years: int = 5, min_positive: int = 3,
@@ -58,7 +59,7 @@ def screen_ebitda_total_growth(periods: DataFrame, companies: DataFrame, years:
     """Each company's own latest five fiscal years (M-4..M) of 4-quarter rows:
     at least three distinct years with positive EBITDA and three with positive
     FCF, a positive base at M-4 and latest >= 1.15 x base.  No completeness
-    test; unmapped companies keep NULL ticker and name.  Ordered by ticker."""
+    test; unmapped companies keep NULL ticker and name and come last in the order by ticker."""
     annual = periods.filter(F.col("period_duration_qtrs") == 4).select(
         "cik", "fiscal_year", "ebitda", "calculated_fcf")
     w = annual.withColumn("_max", F.max("fiscal_year").over(Window.partitionBy("cik")))
@@ -77,4 +78,5 @@ def screen_ebitda_total_growth(periods: DataFrame, companies: DataFrame, years:
     return named.select("cik", "ticker", "company_name", "latest_fiscal_year", "positive_ebitda_years_count",
                         "positive_fcf_years_count", F.col("current_ebitda").cast("decimal(22,2)").alias("current_ebitda"),
                         F.col("ebitda_5yr_ago").cast("decimal(22,2)").alias("ebitda_5yr_ago"),
-                        total_growth_percent("ebitda_5yr_ago", "current_ebitda").alias("ebitda_5yr_growth_pc")).orderBy("ticker", "cik")
+                        total_growth_percent("ebitda_5yr_ago", "current_ebitda").alias("ebitda_5yr_growth_pc")).orderBy(
+        F.asc_nulls_last("ticker"), "cik")

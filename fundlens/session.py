@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -34,15 +35,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs that materialise intermediate tables write them under this folder,
-    which a cluster points at shared storage.  Raises when it is unset."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    which a cluster points at shared storage.  Where it is unset, a local
+    session gets a scratch folder and any other one fails."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
     return root
 
 
-def work_path(spark: SparkSession, name: str) -> str:
-    """A fresh, unique folder below the checkpoint root for one job run."""
-    return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` computed once and stored in a fresh folder below the checkpoint root, for jobs that
+    read it several times."""
+    path = os.path.join(checkpoint_root(df.sparkSession), f"{name}-{uuid.uuid4().hex[:12]}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
