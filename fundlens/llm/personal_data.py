@@ -281,7 +281,7 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     n_email, n_ip, n_card and n_phone count the fixed patterns' spans, base_sha256
     hashes them, and spans lists all, as kind:start:end in code points.  Null texts
     are read as empty: no spans.  All rows stay, repeated ones too."""
-    model = docs.sparkSession.sparkContext.broadcast(trained_model())
+    model = trained_model()
     counted = KINDS[:4]
     fields = [*(f"n_{k}" for k in counted), "base_sha256", "spans"]
 
@@ -291,7 +291,7 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
         for texts in batches:
             rows = []
             for t in texts:
-                base, spans = personal_data(t, model.value)
+                base, spans = personal_data(t, model)
                 kinds = [k for k, _, _ in base]
                 rows.append((*map(kinds.count, counted), hashlib.sha256(joined(base).encode()).hexdigest(), joined(spans)))
             yield pd.DataFrame(rows, columns=fields)
