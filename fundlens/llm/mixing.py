@@ -1,9 +1,10 @@
 """Mixes sources to target shares by weighted fair queueing.
 
 Each source's documents stand in a shuffled order, up to ``most`` times over.
-A document's virtual finish time is the source's words up to and including it,
+A document's virtual finish time is the source's words up to the middle of it,
 divided by the source's target.  All sources are served in order of finish time
-until the mix holds as many words as the input: a source is then near its target.
+until the mix holds as many words as the input: a source is then near its target,
+and a long document that crosses it is taken where that brings the source nearer.
 
 Running totals come in two levels, over fixed hash buckets and inside each, so
 no source, however large, is ordered in one task.
@@ -73,7 +74,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most: int
                        ).withColumn("mix_words", F.col("mix_before") + F.sum("mix_size").over(within))
     finish = F.when((F.col("mix_size") > 0) & (F.col("mix_target") > 0), F.transform(
         F.sequence(F.lit(0), F.lit(most - 1)),
-        lambda turn: (turn * F.col("mix_source_size") + F.col("mix_words")) / F.col("mix_target")))
+        lambda turn: (turn * F.col("mix_source_size") + F.col("mix_words") - F.col("mix_size") / 2) / F.col("mix_target")))
     timed = placed.withColumn("mix_finish", finish)
     last = _last_finish(timed.select("mix_size", F.explode("mix_finish").alias("finish")), most)
     copies = F.coalesce(F.size(F.filter("mix_finish", lambda t: t <= F.lit(last))), F.lit(0))
