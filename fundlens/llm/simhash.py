@@ -49,9 +49,10 @@ def fingerprints(text: Column, words_per_shingle: int = 3) -> Column:
     return of(text)
 
 
-def _variants(value: Column, radius: int, bits: range = range(BITS)) -> Column:
-    """``value`` with every choice of at most ``radius`` of ``bits`` flipped."""
-    masks = [sum(1 << b for b in chosen) for r in range(radius + 1) for chosen in combinations(bits, r)]
+def _variants(value: Column, radius: int, bits: range = range(BITS), within: int = BITS) -> Column:
+    """``value`` with every choice of at most ``radius`` of ``bits`` flipped that lies in one run of ``within`` bits."""
+    masks = [sum(1 << b for b in chosen) for r in range(radius + 1) for chosen in combinations(bits, r)
+             if r < 2 or chosen[0] // within == chosen[-1] // within]
     signed = ",".join(f"{m - (1 << BITS)}L" if m >> (BITS - 1) else f"{m}L" for m in masks)
     signed = signed.replace(f"{-(1 << 63)}L", "shiftleft(1L, 63)")
     return F.transform(F.expr(f"array({signed})"), lambda m: value.bitwiseXOR(m))
@@ -66,7 +67,11 @@ def fingerprint_links(values: DataFrame, distance: int = 3) -> DataFrame:
     Of two close values, one half of the bits differs in at most distance//2
     places, so values that share no such half-variant with any other are set
     aside first.  A meeting point has at most as many visitors as there are
-    variants, which bounds the set collected there."""
+    variants, which bounds the set collected there.
+
+    Of three differing bits two lie in the same half, so at distance 3 one value
+    flips two bits of a half, the other one bit, and pairs across halves are not
+    needed."""
     inner, outer = distance // 2, distance - distance // 2
     value = F.col("fingerprint")
     halves = [(value.bitwiseAND(F.lit(0xFFFFFFFF)), range(32), 0), (F.shiftrightunsigned(value, 32), range(32), 1)]
@@ -79,7 +84,7 @@ def fingerprint_links(values: DataFrame, distance: int = 3) -> DataFrame:
 
     # The stored table is small and would be read by few tasks, but every row becomes thousands.
     spread = close.repartition(int(values.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fingerprint")
-    near = spread.select("fingerprint", F.posexplode(_variants(value, outer)).alias("place", "variant"))
+    near = spread.select("fingerprint", F.posexplode(_variants(value, outer, within=BITS // 2 if distance == 3 else BITS)).alias("place", "variant"))
     inner_size = sum(1 for r in range(inner + 1) for _ in combinations(range(BITS), r))
     points = near.groupBy("variant").agg(
         F.min(F.when(F.col("place") < inner_size, value)).alias("hub"), F.collect_set(value).alias("members"))

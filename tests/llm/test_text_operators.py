@@ -85,8 +85,8 @@ def test_repeated_bytes(docs, rows, empty):
             seen.add(data[i:i + 100])
         runs = int((np.diff(removed.astype(int), prepend=0) == 1).sum())
         assert (got[k].n_bytes, got[k].n_removed, got[k].n_spans) == (len(data), int(removed.sum()), runs), k
-    assert repeated_bytes.remove_repeated(docs).count() == len(rows)
-    assert repeated_bytes.remove_repeated(empty).count() == 0
+    assert len(repeated_bytes.remove_repeated(docs).collect()) == len(rows)
+    assert repeated_bytes.remove_repeated(empty).collect() == []
 
 
 def test_token_counts_equal_the_library(docs, rows, empty):
@@ -126,6 +126,32 @@ def test_mix_meets_its_targets(spark, empty):
     assert got.mix_copies.max() <= 3 and mixing.mix_sources(empty).count() == 0
 
 
+def test_mix_takes_a_long_document_where_that_comes_nearer_to_the_target(spark):
+    """Made-up sources of short documents, some with one that holds most of their words."""
+    r = random.Random(8)
+    made = [(i * 1000 + j, "word " * (3000 if j == 0 and i % 2 else r.randint(1, 60)), "en", f"s{i}", "", "")
+            for i in range(8) for j in range(100)]
+    got = mixing.mix_sources(spark.createDataFrame(made, DOCS)).toPandas()
+    longest = got.groupby("source").mix_size.max()
+    for source, one in got.groupby("source"):
+        taken, target = (one.mix_size * one.mix_copies).sum(), one.mix_target.iloc[0]
+        # Half a document of its own, and its share of what all sources are off together.
+        assert abs(taken - target) <= longest[source] / 2 + longest.sum() / 2 * target / got.mix_size.sum()
+
+
+def test_near_fingerprints_meet(spark):
+    """All pairs up to three bits apart are linked, wherever the bits lie."""
+    r = random.Random(9)
+    centres = [r.getrandbits(64) for _ in range(60)]
+    values = {c ^ sum(1 << b for b in r.sample(range(64), r.randint(0, 3))) for c in centres for _ in range(4)} | set(centres)
+    signed = {v - (1 << 64) if v >> 63 else v for v in values}
+    found = simhash.fingerprint_classes(spark.createDataFrame([(v,) for v in signed], "fingerprint bigint")).collect()
+    component = {row.fingerprint: row.component for row in found}
+    near = [(a, b) for a in signed for b in signed if a < b and bin((a ^ b) & (2**64 - 1)).count("1") <= 3]
+    assert len(near) > 200 and all(component[a] == component[b] for a, b in near)
+    assert len(set(component.values())) == len(centres)
+
+
 def test_personal_data_patterns():
     naive = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
              "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
@@ -144,8 +170,8 @@ def test_segment_model_on_held_out_examples(docs, empty):
         found = set(model.decode(text))
         right, wrong, missed = right + len(found & truth), wrong + len(found - truth), missed + len(truth - found)
     assert right >= 9 * wrong and right >= 9 * missed
-    assert personal_data.find_personal_data(docs).count() == docs.count()
-    assert personal_data.find_personal_data(empty).count() == 0
+    assert len(personal_data.find_personal_data(docs).collect()) == docs.count()
+    assert personal_data.find_personal_data(empty).collect() == []
 
 
 def test_benchmark_items_are_found_with_other_values(spark, docs, empty):
