@@ -58,6 +58,18 @@ def _variants(value: Column, radius: int, bits: range = range(BITS), within: int
     return F.transform(F.expr(f"array({signed})"), lambda m: value.bitwiseXOR(m))
 
 
+def _spread(values: DataFrame) -> DataFrame:
+    """``values`` over all tasks: the table is small, but every row becomes hundreds."""
+    return values.repartition(int(values.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fingerprint")
+
+
+def _with_company(values: DataFrame, keys: list[Column]) -> DataFrame:
+    """The fingerprints that have one of ``keys``, arrays of longs, in common with another one."""
+    visits = _spread(values).select("fingerprint", F.explode(F.concat(*keys)).alias("key"))
+    shared = visits.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    return materialised(visits.join(shared, "key").select("fingerprint").distinct())
+
+
 def fingerprint_links(values: DataFrame, distance: int = 3) -> DataFrame:
     """Links that connect all ``values`` at most ``distance`` bits apart: (hub, member).
 
@@ -66,25 +78,27 @@ def fingerprint_links(values: DataFrame, distance: int = 3) -> DataFrame:
 
     Of two close values, one half of the bits differs in at most distance//2
     places, so values that share no such half-variant with any other are set
-    aside first.  A meeting point has at most as many visitors as there are
-    variants, which bounds the set collected there.
+    aside first.  Among many values halves also agree by chance.  So the others
+    have to share one together with a block of the other half, of which at least one
+    of distance + 1 is the same in both.  A meeting point has at most as many
+    visitors as there are variants, which bounds the set collected there.
 
     Of three differing bits two lie in the same half, so at distance 3 one value
     flips two bits of a half, the other one bit, and pairs across halves are not
     needed."""
     inner, outer = distance // 2, distance - distance // 2
-    value = F.col("fingerprint")
-    halves = [(value.bitwiseAND(F.lit(0xFFFFFFFF)), range(32), 0), (F.shiftrightunsigned(value, 32), range(32), 1)]
-    visits = [values.select("fingerprint", F.lit(half).alias("half"),
-                            F.explode(_variants(part, inner, bits)).alias("variant"))
-              for part, bits, half in halves]
-    visits = visits[0].union(visits[1])
-    shared = visits.groupBy("half", "variant").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    close = materialised(visits.join(shared, ["half", "variant"]).select("fingerprint").distinct())
-
-    # The stored table is small and would be read by few tasks, but every row becomes thousands.
-    spread = close.repartition(int(values.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fingerprint")
-    near = spread.select("fingerprint", F.posexplode(_variants(value, outer, within=BITS // 2 if distance == 3 else BITS)).alias("place", "variant"))
+    half, value = BITS // 2, F.col("fingerprint")
+    halves = [value.bitwiseAND(F.lit((1 << half) - 1)), F.shiftrightunsigned(value, half)]
+    variants = [_variants(part, inner, range(half)) for part in halves]
+    ends = [half * i // (distance + 1) for i in range(distance + 2)]
+    blocks = [(start, (1 << end) - (1 << start)) for start, end in zip(ends, ends[1:])]
+    close = _with_company(values, [F.transform(v, lambda x: x + F.lit(side << half)) for side, v in enumerate(variants)])
+    close = _with_company(close, [
+        F.transform(v, lambda x: F.xxhash64(x, F.lit(2 * start + side), halves[1 - side].bitwiseAND(F.lit(mask))))
+        for side, v in enumerate(variants) for start, mask in blocks])
+
+    near = _spread(close).select("fingerprint", F.posexplode(
+        _variants(value, outer, within=half if distance == 3 else BITS)).alias("place", "variant"))
     inner_size = sum(1 for r in range(inner + 1) for _ in combinations(range(BITS), r))
     points = near.groupBy("variant").agg(
         F.min(F.when(F.col("place") < inner_size, value)).alias("hub"), F.collect_set(value).alias("members"))
