@@ -11,15 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlens.plans import annual_screens as screens
+from fundlens.plans import backtest as _backtest
 from fundlens.plans import bulk as _bulk
 from fundlens.plans import comparisons as _comparisons
 from fundlens.plans import facts as _facts
 from fundlens.plans import filing_reports as _reports
 from fundlens.plans import listings as _listings
 from fundlens.plans import matrix as _matrix
+from fundlens.plans import missing_tickers as _missing_tickers
 from fundlens.plans import period_screens as _period_screens
 from fundlens.plans import positional as _positional
 from fundlens.plans import restatements as _restatements
+from fundlens.plans import valuations as _valuations
 from fundlens.plans import vendor as _vendor
 from fundlens.plans.annual import best_annual_facts as _best_annual_facts
 from fundlens.plans.annual import build_annual as _build_annual
@@ -104,6 +107,10 @@ def screen_turnaround_5y(spark: SparkSession, folder: str) -> DataFrame:
     return screens.screen_turnaround_5y(annual_panel(spark, folder))
 
 
+def backtest_quality_growth(spark: SparkSession, folder: str) -> DataFrame:
+    return _backtest.backtest_quality_growth(annual_panel(spark, folder))
+
+
 def history_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return screens.annual_history_coverage(annual_panel(spark, folder))
 
@@ -287,6 +294,20 @@ def compare_annual_sources(spark: SparkSession, folder: str) -> DataFrame:
                                                build_bulk_financials(spark, folder))
 
 
+def fill_annual_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return _comparisons.fill_annual_gaps(build_annual(spark, folder), build_vendor_annual(spark, folder),
+                                         build_bulk_financials(spark, folder))
+
+
+def find_missing_tickers(spark: SparkSession, folder: str) -> DataFrame:
+    return _missing_tickers.find_missing_tickers(read_table(spark, folder, "submissions"), read_table(spark, folder, "ticker_map"),
+                                                 read_table(spark, folder, "listings"))
+
+
+def rank_valuations(spark: SparkSession, folder: str) -> DataFrame:
+    return _valuations.rank_valuations(read_table(spark, folder, "listings"), vendor_annual(spark, folder))
+
+
 def build_shortlist(spark: SparkSession, folder: str) -> DataFrame:
     """Companies that pass any screen keyed by company, with the screens they pass."""
     panel = written(annual_panel(spark, folder), "annual")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from fundlens.plans import annual_sql as a
 from fundlens.plans import bulk_sql as b
+from fundlens.plans import comparisons_sql as c
 from fundlens.plans import filing_reports_sql as fr
 from fundlens.plans import facts_sql as f
 from fundlens.plans import listings_sql as l
@@ -64,4 +65,8 @@ ORACLE_SQL: dict[str, str] = {
     "summarize_statements": v.STATEMENT_SUMMARY_SQL,
     "screen_summary": v.SUMMARY_SCREEN_SQL,
     "screen_report": v.SCREEN_REPORT_SQL,
+    "backtest_quality_growth": a.BACKTEST_SQL,
+    "fill_annual_gaps": c.FILLED_PANEL_SQL,
+    "find_missing_tickers": c.MISSING_TICKERS_SQL,
+    "rank_valuations": c.VALUATIONS_SQL,
 }

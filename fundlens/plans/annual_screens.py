@@ -74,6 +74,12 @@ def screen_positive_fcf(panel: DataFrame, n: int = 5, min_years: int = 3) -> Dat
         "cik", "latest_company_name", "latest_year_for_cik", "positive_fcf_years_count")
 
 
+def is_quality_growth(least: Column, base: Column, latest: Column, fcf_years: Column, min_fcf_years: int = 3,
+                      factor: Decimal = GROWTH_FACTOR) -> Column:
+    """Whether a complete window passes: steady profit, income growth and mostly positive free cash flow."""
+    return (least > 0) & (base > 0) & (latest >= base * F.lit(factor)) & (fcf_years >= min_fcf_years)
+
+
 def screen_quality_growth(panel: DataFrame, n: int = 5, min_fcf_years: int = 3,
                           factor: Decimal = GROWTH_FACTOR, require_values: bool = False) -> DataFrame:
     """Steady profit, income growth and mostly positive FCF together: complete
@@ -90,10 +96,9 @@ def screen_quality_growth(panel: DataFrame, n: int = 5, min_fcf_years: int = 3,
         value_at("year", F.col("max_year"), "net_income_loss").alias("net_income_latest"),
         value_at("year", base_year, "net_income_loss").alias("net_income_5_ago"),
         count_if(F.col("calculated_free_cash_flow") > 0).alias("positive_fcf_years_count"))
-    passed = agg.filter(
-        (F.col("_years") == n) & (F.col("min_income_in_window") > 0) & (F.col("net_income_5_ago") > 0)
-        & (F.col("net_income_latest") >= F.col("net_income_5_ago") * F.lit(factor))
-        & (F.col("positive_fcf_years_count") >= min_fcf_years))
+    passed = agg.filter((F.col("_years") == n) & is_quality_growth(
+        F.col("min_income_in_window"), F.col("net_income_5_ago"), F.col("net_income_latest"),
+        F.col("positive_fcf_years_count"), min_fcf_years, factor))
     return passed.select("cik", "latest_ticker", "latest_company_name", "latest_year_for_cik",
                          "min_income_in_window", "net_income_latest", "net_income_5_ago",
                          "positive_fcf_years_count")

@@ -174,3 +174,19 @@ SELECT mx.cik, b.net_income_loss AS base, l.net_income_loss AS latest,
 FROM mx JOIN panel l ON l.cik = mx.cik AND l.year = mx.max_year
 JOIN panel b ON b.cik = mx.cik AND b.year = mx.max_year - 4
 """
+
+BACKTEST_SQL = ANNUAL_PANEL_CTE + """
+, judged AS (
+  SELECT y.year, n.net_income_loss > y.net_income_loss AS grown,
+         coalesce(min(w.net_income_loss) > 0 AND b.net_income_loss > 0 AND y.net_income_loss >= b.net_income_loss * 1.15
+                  AND count(*) FILTER (WHERE w.calculated_free_cash_flow > 0) >= 3, false) AS passed
+  FROM panel y JOIN panel n ON n.cik = y.cik AND n.year = y.year + 1 JOIN panel b ON b.cik = y.cik AND b.year = y.year - 4
+  JOIN panel w ON w.cik = y.cik AND w.year BETWEEN y.year - 4 AND y.year
+  WHERE y.net_income_loss IS NOT NULL AND n.net_income_loss IS NOT NULL
+  GROUP BY y.cik, y.year, y.net_income_loss, n.net_income_loss, b.net_income_loss HAVING count(DISTINCT w.year) = 5)
+SELECT year, count(*) FILTER (WHERE passed) AS passed_count, count(*) FILTER (WHERE passed AND grown) AS passed_grown_count,
+       100.0 * passed_grown_count / nullif(passed_count, 0) AS passed_grown_percent,
+       count(*) FILTER (WHERE NOT passed) AS other_count, count(*) FILTER (WHERE NOT passed AND grown) AS other_grown_count,
+       100.0 * other_grown_count / nullif(other_count, 0) AS other_grown_percent
+FROM judged GROUP BY year
+"""
