@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,9 @@ BLANKS = " \t\n\x0b\x0c\r"
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()  # of the stored tables
+
+
 def checkpoint_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder, the one ``spark.checkpoint.dir`` names.
 
@@ -33,14 +37,24 @@ def materialised(df: DataFrame) -> DataFrame:
 
     The stored copy survives lost executors and cuts the lineage of loops.  Its columns
     are compressed, which a plain checkpoint's rows are not.  Spark deletes the shuffle
-    files behind it when the driver collects its garbage, which is asked for here, so
-    that a long job needs the disk of one step and not of all."""
+    files behind it when the driver collects its garbage, which is asked for here.  With
+    ``discard`` a long job needs the disk of one step and not of all."""
     session, schema = df.sparkSession, df.schema
     path = f"{checkpoint_folder(session)}/table-{uuid.uuid4().hex}"
     df.write.option("compression", "zstd").parquet(path)
     del df
     session.sparkContext._jvm.System.gc()
-    return session.read.schema(schema).parquet(path)
+    stored = session.read.schema(schema).parquet(path)
+    _folders[stored] = path
+    return stored
+
+
+def discard(*tables: DataFrame) -> None:
+    """Deletes the stored copies of tables from ``materialised`` that nothing will read again."""
+    for table in tables:
+        jvm, path = table.sparkSession.sparkContext._jvm, _folders.pop(table)
+        folder = jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(table.sparkSession._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
 
 
 def text_of(column: str = "text") -> Column:

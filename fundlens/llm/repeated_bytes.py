@@ -25,14 +25,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundlens.llm.common import materialised, row_version, text_of
+from fundlens.llm.common import discard, materialised, row_version, text_of
 
 Q = 32
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 _PART = 1 << 20  # bytes of one text held as numbers at a time
 MOST_BROADCAST = 3_000_000  # buckets of eight bytes
 _ROWS = 200_000  # about as many rows are handed to Spark at a time
-_RUN = {"bucket": "long", "run": "long", "left": "int", "right": "int", "start": "int", "n": "int"}
+_RUN = {"bucket": "long", "run": "long", "left": "int", "right": "int", "start": "int", "n": "int", "ahead": "int"}
 
 
 def _refined(earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
@@ -66,7 +66,8 @@ def runs_of(data: bytes, length: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Runs of strings with one representative, in the columns of ``_RUN``.
 
     bucket is the representative's, run the whole run's; left and right belong to the
-    64 bytes that end with the representative or begin with it."""
+    64 bytes that end with the representative or begin with it, which is ``ahead`` bytes
+    from the run's start."""
     for offset in range(0, max(0, len(data) - length + 1), _PART):
         buckets = q_buckets(np.frombuffer(data, np.uint8, min(len(data) - offset, _PART + length - 1), offset))
         places = np.arange(len(buckets), dtype=np.uint64)
@@ -88,7 +89,7 @@ def runs_of(data: bytes, length: int) -> Iterator[tuple[np.ndarray, ...]]:
         left, right = np.where(at >= Q, left, run), np.where(at + Q < len(buckets), right, run)
         yield (buckets[at].view(np.int64), run.view(np.int64), left.astype(np.uint32).view(np.int32),
                right.astype(np.uint32).view(np.int32), (starts + offset).astype(np.int32),
-               (ends - starts).astype(np.int32))
+               (ends - starts).astype(np.int32), (at - starts).astype(np.int32))
 
 
 def covered_runs(starts: np.ndarray, numbers: np.ndarray, length: int) -> list[tuple[int, int]]:
@@ -106,10 +107,11 @@ def _frame(ids: list[tuple[int, int, int]], parts: list[tuple[np.ndarray, ...]],
     return pd.DataFrame({"key": np.repeat(keys, sizes), "version": np.repeat(versions, sizes), **columns})
 
 
-def repeated_strings(docs: DataFrame, length: int = 100) -> DataFrame:
-    """(key, version, start, n): the strings of ``docs`` (key, version, text) that occur earlier.
+def repeated_strings(docs: DataFrame, length: int = 100, most_broadcast: int = MOST_BROADCAST) -> DataFrame:
+    """(key, version, strings): those of each of ``docs`` (key, version, text) that occur earlier.
 
-    A row stands for the ``n`` strings that start at byte ``start`` and after it."""
+    strings has (start, n) for the ``n`` strings that start at byte ``start`` and after it.  Up to
+    ``most_broadcast`` shared buckets are sent to all executors, with equal results."""
     def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             ids, parts, n = [], [], 0
@@ -127,22 +129,25 @@ def repeated_strings(docs: DataFrame, length: int = 100) -> DataFrame:
     place = F.struct("key", "version", "start")
     found = docs.mapInPandas(runs, "key long, version long, " + ", ".join(f"{name} {kind}" for name, kind in _RUN.items()))
     shared = materialised(found.groupBy("bucket").agg(F.count("*").alias("times")).where("times > 1").select("bucket"))
-    if shared.count() <= MOST_BROADCAST:  # else the runs are shuffled
-        shared = F.broadcast(shared)
-    found = materialised(found.join(shared, "bucket"))
-    first = found.groupBy("bucket", "run").agg(F.min(place).alias("first"))
-    again = materialised(found.join(first, ["bucket", "run"]).where(place != F.col("first")).select(
-        "key", "version", "start", "n"))
-
-    several = first.groupBy("bucket").agg(F.count("*").alias("runs")).where("runs > 1").select("bucket")
-    open_runs = materialised(found.join(first.join(several, "bucket"), ["bucket", "run"]).where(place == F.col("first"))
-                             .drop("first"))
-    del found, first, several, shared  # their stored tables can go
-    # Of a string's bytes around its representative, 34 or more are on one side.
-    sides = open_runs.select("bucket", "run", F.posexplode(F.array("left", "right")).alias("side", "longer"))
+    small = shared.count() <= most_broadcast  # else the runs are shuffled
+    found = materialised(found.join(F.broadcast(shared) if small else shared, "bucket"))
+    first = materialised(found.groupBy("bucket", "run").agg(F.min(
+        F.struct("key", "version", "start", "n", "ahead", "left", "right")).alias("first")).select("bucket", "run", "first.*"))
+    again = materialised(found.join(first.select("bucket", "run", place.alias("first")), ["bucket", "run"]).where(
+        place != F.col("first")).select("key", "version", "start", "n"))
+    discard(found, shared)
+
+    # Of a string's bytes around its representative, 34 or more are on one side.  Where the 64 bytes on a side
+    # are in no other run of the bucket, neither are the strings that hold them.
+    sides = first.select("bucket", "run", F.posexplode(F.array("left", "right")).alias("side", "longer"))
     longer = sides.groupBy("bucket", "side", "longer").agg(F.count("*").alias("runs")).where("runs > 1").drop("runs")
-    open_runs = open_runs.join(sides.join(longer, ["bucket", "side", "longer"]).select("bucket", "run").distinct(),
-                               ["bucket", "run"])
+    held = sides.join(longer, ["bucket", "side", "longer"]).groupBy("bucket", "run").agg(
+        F.min("side").alias("least"), F.max("side").alias("most"))
+    at, end = F.col("start") + F.col("ahead"), F.col("start") + F.col("n")
+    from_start = F.when(F.col("least") == 0, F.col("start")).otherwise(F.greatest("start", at - (Q - 1)))
+    to_end = F.when(F.col("most") == 1, end).otherwise(F.least(end, at + (2 * Q - length)))
+    open_runs = first.join(held, ["bucket", "run"]).select(
+        "key", "version", from_start.alias("start"), (to_end - from_start).alias("n")).where("n > 0")
     by_text = open_runs.groupBy("key", "version").agg(F.collect_list(F.struct("start", "n")).alias("runs"))
 
     def strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -165,8 +170,11 @@ def repeated_strings(docs: DataFrame, length: int = 100) -> DataFrame:
     refined = materialised(docs.join(by_text, ["key", "version"]).mapInPandas(
         strings, "key long, version long, start int, string long"))
     earliest = refined.groupBy("string").agg(F.min(place).alias("first"), F.count("*").alias("times")).where("times > 1")
-    return again.union(refined.join(earliest, "string").where(place != F.col("first")).select(
-        "key", "version", "start", F.lit(1).alias("n")))
+    later = refined.join(earliest, "string").where(place != F.col("first")).select("key", "version", "start", F.lit(1).alias("n"))
+    repeated = materialised(again.union(later).groupBy("key", "version").agg(
+        F.collect_set(F.struct("start", "n")).alias("strings")))
+    discard(first, again, refined)
+    return repeated
 
 
 def remove_repeated(docs: DataFrame, length: int = 100, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -179,10 +187,7 @@ def remove_repeated(docs: DataFrame, length: int = 100, key: str = "doc_id", tex
     lowest = -(1 << 63)
     rows = docs.select(F.coalesce(F.col(key), F.lit(lowest)).alias("key"), F.col(key).isNull().alias("no_key"),
                        row_version(text).alias("version"), text_of(text).alias("text"))
-    repeated = repeated_strings(rows.select("key", "version", "text"), length)
-    found = materialised(repeated.distinct().groupBy("key", "version").agg(
-        F.collect_list(F.struct("start", "n")).alias("strings")))
-    del repeated
+    found = repeated_strings(rows.select("key", "version", "text"), length)
 
     @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept_sha256 string, spans array<struct<start:int,end:int>>")
     def cut(texts: pd.Series, strings: pd.Series) -> pd.DataFrame:

@@ -89,6 +89,13 @@ def test_repeated_bytes(docs, rows, empty):
     assert repeated_bytes.remove_repeated(empty).collect() == []
 
 
+def test_repeated_strings_are_the_same_when_buckets_are_shuffled(docs):
+    texts = docs.selectExpr("doc_id as key", "0L as version", "coalesce(text, '') as text").where("key is not null and key != 7")
+    small, large = ({r.key: {tuple(s) for s in r.strings} for r in repeated_bytes.repeated_strings(texts, most_broadcast=n).collect()}
+                    for n in (1000000, 0))
+    assert small == large and small
+
+
 def test_token_counts_equal_the_library(docs, rows, empty):
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     encode = sentencepiece.SentencePieceProcessor(model_file=model).encode
