@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundlens.llm.common import materialised
+from fundlens.llm.common import discard, materialised
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -23,7 +23,8 @@ def connected_components(links: DataFrame) -> DataFrame:
                            .where("high > low").distinct())
     state = _state(current)
     while True:
-        current = materialised(_small_star(_large_star(current)))
+        last, current = current, materialised(_small_star(_large_star(current)))
+        discard(last)
         before, state = state, _state(current)
         if before == state:
             return current.select(F.col("high").alias("node"), F.col("low").alias("component")).union(
@@ -75,10 +76,16 @@ def linked_groups(members: DataFrame, verified: Callable[[DataFrame], DataFrame]
     apart = together.drop("copies").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = apart.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
         "low < high").select("bucket")
-    apart = narrowed(materialised(apart.join(mixed, "bucket")))
+    mixed = materialised(apart.join(mixed, "bucket"))
+    discard(together)
+    apart = narrowed(mixed)
     one, two = apart.alias("one"), apart.alias("two")
     pairs = one.join(two, (F.col("one.bucket") == F.col("two.bucket")) & (F.col("one.component") < F.col("two.component"))
                      & near(F.col("one.mark"), F.col("two.mark"))).select(
         F.least("one.node", "two.node").alias("a"), F.greatest("one.node", "two.node").alias("b")).distinct()
     more = materialised(verified(pairs))
-    return connected_components(links.union(more)) if more.head(1) else groups
+    discard(mixed)
+    if more.head(1):
+        groups = connected_components(links.union(more))
+    discard(links, more)
+    return groups
