@@ -57,7 +57,9 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most: int
     mix_copies, 0 to ``most``, says how often the mix takes the document.  The
     order depends on key and text alone, so reruns agree.  Texts without words
     are never taken; a null source is a source of its own.  All rows stay,
-    repeated ones too, and an empty table stays empty."""
+    repeated ones too, and an empty table stays empty.  Columns of ``docs`` that begin
+    with mix_ are taken for those of an earlier mix and replaced."""
+    docs = docs.drop(*[c for c in docs.columns if c.startswith("mix_")])
     order = F.xxhash64(F.col(key), row_version(text))
     rows = docs.withColumns({"mix_size": word_count(text), "mix_order": order,
                              "mix_bucket": F.shiftrightunsigned(order, 64 - ORDER_BITS)})

@@ -139,6 +139,8 @@ def without_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "t
     first = found.groupBy("component").agg(F.min(F.struct(
         F.col(key).isNull().alias("missing"), F.col(key).alias("kept_key"), F.col("version").alias("kept_version"))).alias("first"))
     kept = first.select("first.kept_key", "first.kept_version")
-    unique = docs.withColumn("kept_as", row_version(text)).dropDuplicates([key, "kept_as"])
-    return unique.join(kept, F.col(key).eqNullSafe(F.col("kept_key")) & (F.col("kept_as") == F.col("kept_version")),
-                       "left_semi").drop("kept_as")
+    # Rows travel as one column, so theirs may have any names.
+    unique = docs.select(F.struct(*docs.columns).alias("row"), F.col(key).alias("row_key"), row_version(text).alias(
+        "row_version")).dropDuplicates(["row_key", "row_version"])
+    return unique.join(kept, F.col("row_key").eqNullSafe(F.col("kept_key")) & (F.col("row_version") == F.col("kept_version")),
+                       "left_semi").select("row.*")

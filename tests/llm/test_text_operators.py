@@ -66,7 +66,7 @@ def test_near_duplicates(docs, rows, empty):
     assert all(r.component_id == first[group[r.fingerprint]] for r in got)
     kept = simhash.without_near_duplicates(docs)
     assert kept.columns == docs.columns and kept.count() == len(set(group.values()))
-    assert simhash.near_duplicates(empty).count() == 0
+    assert len(simhash.near_duplicates(empty).collect()) == 0
 
 
 def test_repeated_bytes(docs, rows, empty):
@@ -130,7 +130,7 @@ def test_mix_meets_its_targets(spark, empty):
         assert target <= 3 * one.mix_size.sum() + 1e-6
         assert abs((one.mix_size * one.mix_copies).sum() - target) <= 80
     assert abs(got.groupby("source", dropna=False).mix_target.first().sum() - total) < 1e-3
-    assert got.mix_copies.max() <= 3 and mixing.mix_sources(empty).count() == 0
+    assert got.mix_copies.max() <= 3 and len(mixing.mix_sources(empty).collect()) == 0
 
 
 def test_mix_takes_a_long_document_where_that_comes_nearer_to_the_target(spark):
@@ -206,8 +206,8 @@ def test_repeated_lines_and_paragraphs(spark, docs, rows, empty):
     assert cleaned[1] == f"{long}\nshort line" and cleaned[2] == f"{other}\nshort line" and cleaned[4] is None
     cut = {r.doc_id: r for r in paragraphs.repeated_paragraphs(made).collect()}
     assert [cut[i].n_spans for i in (1, 2, 3, 4)] == [0, 1, 1, 0] and cut[3].first_ids == [1]
-    assert paragraphs.repeated_paragraphs(docs).count() == len(rows)
-    assert fuzzy_lines.repeated_lines(empty).count() == paragraphs.repeated_paragraphs(empty).count() == 0
+    assert len(paragraphs.repeated_paragraphs(docs).collect()) == len(rows)
+    assert len(fuzzy_lines.repeated_lines(empty).collect()) == len(paragraphs.repeated_paragraphs(empty).collect()) == 0
 
 
 def test_quality_counts_and_cutoffs(spark, docs, empty):
@@ -218,8 +218,8 @@ def test_quality_counts_and_cutoffs(spark, docs, empty):
     assert quality.rejects_few(0, 299, 0.01, 0.05) and not quality.rejects_few(0, 298, 0.01, 0.05)
     labels = spark.createDataFrame([(1, 1, 0), (2, 0, 1), (None, 1, 1), (3, None, 0)], "doc_id bigint, quality int, toxic int")
     rules = quality.fit_rules(docs, labels)
-    assert rules.cutoffs == {} and quality.judge_documents(docs, rules).count() == docs.count()
-    assert quality.fit_rules(empty, labels).cutoffs == {} and quality.judge_documents(empty, rules).count() == 0
+    assert rules.cutoffs == {} and len(quality.judge_documents(docs, rules).collect()) == docs.count()
+    assert quality.fit_rules(empty, labels).cutoffs == {} and len(quality.judge_documents(empty, rules).collect()) == 0
 
 
 def test_edited_paragraphs_are_grouped_like_all_pairs(spark):
@@ -311,3 +311,17 @@ def test_equal_short_lines_are_removed(spark):
                                   (2, "All rights reserved.\nread more about it\nthe end\nyes\nRead more about us!")],
                                  "doc_id bigint, text string")
     assert {r.doc_id: r.removed for r in fuzzy_lines.repeated_lines(docs).collect()} == {2: [0, 4]}
+
+
+def test_columns_of_the_documents_may_have_any_name(spark):
+    r = random.Random(3)
+    line = sentence(r, 20)
+    made = spark.createDataFrame([(i, f"{line}\n{sentence(r, 20)}", "a", i, i, i, i) for i in range(3)] + [(3, None, None, 3, 3, 3, 3)],
+                                 "doc_id long, text string, source string, kept_as int, removed_key int, row int, version int")
+    unique = simhash.without_near_duplicates(made)
+    assert unique.columns == made.columns and {r.kept_as for r in unique.collect()} == {0, 1, 2, 3}
+    cleaned = fuzzy_lines.without_lines(made, fuzzy_lines.repeated_lines(made))
+    assert cleaned.columns == made.columns
+    assert [(r.removed_key, (r.text or "").count(line)) for r in cleaned.orderBy("doc_id").collect()] == [(0, 1), (1, 0), (2, 0), (3, 0)]
+    once = mixing.mix_sources(made)
+    assert sorted(once.collect()) == sorted(mixing.mix_sources(once).collect())
