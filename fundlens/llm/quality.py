@@ -16,10 +16,10 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundlens.llm.common import text_of
+from fundlens.llm.common import discard, materialised, text_of
 
 SYMBOLS = b"#*$%&|<>"
 CAPITALS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -60,11 +60,11 @@ def measure(text: str, harmful: frozenset[bytes] = frozenset()) -> tuple:
             symbols / size, (len(raw) - len(raw.translate(None, CAPITALS))) / size, float(hits))
 
 
-def harmful_words(labelled: DataFrame, most: int = 1000) -> frozenset[bytes]:
+def harmful_words(labelled: DataFrame) -> frozenset[bytes]:
     """Words that mark documents labelled toxic: at least 20 times as common there.
 
     ``labelled`` has text and toxic.  A word needs 2% of the toxic documents and
-    five of them at least."""
+    five of them at least, so there are at most 50 times as many as a document has words."""
     @F.pandas_udf("array<binary>")
     def words(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: list(set(plain_words(t))))
@@ -76,7 +76,7 @@ def harmful_words(labelled: DataFrame, most: int = 1000) -> frozenset[bytes]:
         F.sum("toxic").alias("hits"), F.count("*").alias("n")).where(
         (F.col("hits") >= max(5, 0.02 * toxic))
         & (F.col("hits") * max(1, clean) >= 20 * max(1, toxic) * (F.col("n") - F.col("hits") + 0.5)))
-    return frozenset(bytes(r.word) for r in found.orderBy(F.desc("hits"), "word").limit(most).collect())
+    return frozenset(bytes(r.word) for r in found.select("word").collect())
 
 
 def rejects_few(rejected: int, good: int, share: float, level: float) -> bool:
@@ -119,39 +119,77 @@ class QualityRules:
         return any(value > self.cutoffs.get((stratum, name), math.inf) for name, value in zip(SIGNALS, signals))
 
 
-def fit_rules(docs: DataFrame, labels: DataFrame, share: float = 0.05, level: float = 0.05,
-              most_labelled: int = 40_000) -> QualityRules:
-    """Learn harmful words on three tenths of the labelled documents and cutoffs on the others.
+def most_rejected(good: int, share: float, level: float) -> int:
+    """The most of ``good`` documents that may be rejected for ``rejects_few`` to hold; -1 if none may."""
+    if not rejects_few(0, good, share, level):
+        return -1
+    low, high = 0, 1  # rejects_few holds for low; it fails for high once the search narrows
+    while high < good and rejects_few(high, good, share, level):
+        low, high = high, 2 * high
+    high = min(high, good + 1)
+    while high - low > 1:
+        middle = (low + high) // 2
+        low, high = (middle, high) if rejects_few(middle, good, share, level) else (low, middle)
+    return low
+
+
+def best_cutoffs(values: DataFrame, allowed: list[int]) -> dict[tuple[int, int], float]:
+    """What ``choose_cutoff`` finds in each group, for groups of any size: {(stratum, signal): cutoff}.
+
+    ``values`` has stratum, signal (int), value and good, one row per document and signal.
+    ``allowed`` holds for each stratum how many good documents a cutoff may reject.  The
+    values are ranged over tasks in descending order; only the counts of each task are added up."""
+    group = ["stratum", "signal"]
+    counted = values.groupBy(*group, "value").agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad"))
+    ranged = materialised(counted.repartitionByRange(*group, F.desc("value")).withColumn("task", F.spark_partition_id()))
+    everything = Window.partitionBy(*group)
+    tasks = everything.orderBy("task")
+    earlier = tasks.rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy(*group, "task").agg(*[F.sum(c).alias(c) for c in ("good", "bad")], F.max("value").alias("top")).select(
+        *group, "task", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"{c}_before") for c in ("good", "bad")],
+        *[F.greatest(F.sum(c).over(everything), F.lit(1)).alias(f"{c}_all") for c in ("good", "bad")],
+        F.lead("top").over(tasks).alias("next_top"))
+    inside = Window.partitionBy(*group, "task").orderBy(F.desc("value"))
+    rejected = ranged.join(totals, [*group, "task"]).select(
+        *group, "value", F.coalesce(F.lead("value").over(inside), "next_top").alias("below"),
+        *[(F.sum(c).over(inside) + F.col(f"{c}_before")).alias(c) for c in ("good", "bad")], "good_all", "bad_all")
+    gain = F.col("bad") / F.col("bad_all") - 10 * F.col("good") / F.col("good_all")
+    best = rejected.where(F.col("good") <= F.get(F.array(*map(F.lit, allowed)), "stratum")).withColumn("gain", gain).where(
+        "below is not null and gain > 0").groupBy(*group).agg(F.max(F.struct("gain", "value", "below")).alias("best"))
+    cutoffs = {(r.stratum, r.signal): (r.best.value + r.best.below) / 2 for r in best.collect()}
+    discard(ranged)
+    return cutoffs
+
+
+def fit_rules(docs: DataFrame, labels: DataFrame, share: float = 0.05, level: float = 0.05) -> QualityRules:
+    """Learn harmful words on three tenths of the labelled documents and cutoffs on all others.
 
     ``labels`` has doc_id, quality and toxic (1: yes); quality 1 and toxic 0 is
     good.  All rules together reject at most ``share`` of the good documents of a
-    language, with probability 1 - ``level``.  At most ``most_labelled`` labelled
-    documents are used, chosen by a hash of their id.  Languages too small to prove
-    anything are taken together; where that is not enough, no rule applies."""
-    order = F.xxhash64("doc_id")
-    chosen = labels.where("doc_id is not null and quality is not null and toxic is not null").select(
-        "doc_id", "quality", "toxic").dropDuplicates(["doc_id"]).orderBy(order, "doc_id").limit(most_labelled)
-    sample = docs.select("doc_id", text_of().alias("text"), "lang").join(chosen, "doc_id")
+    language, with probability 1 - ``level``.  Every labelled document counts.  Languages too
+    small to prove anything are taken together; where that is not enough, no rule applies."""
+    known = labels.where("doc_id is not null and quality is not null and toxic is not null").select(
+        "doc_id", "quality", "toxic").dropDuplicates(["doc_id"])
+    # There are labels in proportion to the documents, too many to broadcast.
+    labelled = docs.select("doc_id", text_of().alias("text"), "lang").join(known.hint("merge"), "doc_id")
     part = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(10))
-    harmful = harmful_words(sample.where(part < 3))
-    held = sample.where(part >= 3).select(
+    harmful = harmful_words(labelled.where(part < 3))
+    held = materialised(labelled.where(part >= 3).select(
         "lang", ((F.col("quality") == 1) & (F.col("toxic") == 0)).alias("good"),
-        _measures(harmful)("text").alias("m")).select("lang", "good", "m.*").toPandas()
-    held["lang"] = held.lang.astype(object).where(held.lang.notna(), None)
+        _measures(harmful)("text").alias("m")).select("lang", "good", *[f"m.{s}" for s in SIGNALS]))
 
-    counts = Counter(held.lang[held.good])
+    counts = {r.lang: r["count"] for r in held.where("good").groupBy("lang").count().collect()}
     tests = len(SIGNALS) * (1 + len(counts))
-    large = frozenset(l for l, n in counts.items()
-                      if l is not None and rejects_few(0, n, share / len(SIGNALS), level / tests))
-    strata = held.lang.where(held.lang.isin(list(large)), "")
-    cutoffs = {}
-    for stratum, rows in held.groupby(strata):
-        for signal in SIGNALS:
-            cutoff = choose_cutoff(rows[signal][rows.good].tolist(), rows[signal][~rows.good].tolist(),
-                                   share / len(SIGNALS), level / tests)
-            if cutoff is not None:
-                cutoffs[stratum or None, signal] = cutoff
-    return QualityRules(harmful, large, cutoffs)
+    limits = share / len(SIGNALS), level / tests
+    large = sorted(l for l, n in counts.items() if l is not None and rejects_few(0, n, *limits))
+    strata = [None, *large]
+    rest = sum(n for l, n in counts.items() if l not in large)
+    allowed = [most_rejected(n, *limits) for n in (rest, *map(counts.get, large))]
+    stratum = F.coalesce(F.array_position(F.array(*map(F.lit, large)).cast("array<string>"), F.col("lang")), F.lit(0))
+    values = held.select(stratum.cast("int").alias("stratum"), "good", F.posexplode(F.array(*SIGNALS)).alias("signal", "value"))
+    cutoffs = {(strata[s], SIGNALS[i]): cutoff for (s, i), cutoff in best_cutoffs(values, allowed).items()}
+    discard(held)
+    return QualityRules(harmful, frozenset(large), cutoffs)
 
 
 def _measures(harmful: frozenset[bytes]):

@@ -222,6 +222,34 @@ def test_quality_counts_and_cutoffs(spark, docs, empty):
     assert quality.fit_rules(empty, labels).cutoffs == {} and len(quality.judge_documents(empty, rules).collect()) == 0
 
 
+def test_cutoffs_use_every_value(spark):
+    """Made-up signals of two strata, spread over many tasks, against the choice from whole lists."""
+    r = random.Random(8)
+    rows = [(s, i, round(r.random() ** 3 + 0.3 * (not good), 3), good)
+            for s in (0, 1) for i in (0, 1) for good in (True, False) for _ in range(2000 if good else 300)]
+    values = spark.createDataFrame(rows, "stratum int, signal int, value double, good boolean").repartition(5)
+    allowed = quality.most_rejected(2000, 0.05, 0.01)
+    assert quality.rejects_few(allowed, 2000, 0.05, 0.01) and not quality.rejects_few(allowed + 1, 2000, 0.05, 0.01)
+    want = {(s, i): quality.choose_cutoff(*[[v for a, b, v, g in rows if (a, b, g) == (s, i, good)] for good in (True, False)],
+                                          0.05, 0.01) for s in (0, 1) for i in (0, 1)}
+    assert None not in want.values() and quality.best_cutoffs(values, [allowed, allowed]) == want
+    assert quality.best_cutoffs(values, [-1, allowed]).keys() == {(1, 0), (1, 1)}
+
+
+def test_rules_learn_from_all_labelled_documents(spark):
+    """Made-up texts: the few bad ones are full of symbols, and 50,000 labels make no difference to their weight."""
+    docs = spark.range(50_000).selectExpr("id as doc_id", "if(id % 1000 = 7, '## ## word', 'some plain word') as text", "'en' as lang")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 1000 != 7) as quality", "0 as toxic")
+    read = []
+    choose = quality.best_cutoffs
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(quality, "best_cutoffs", lambda values, allowed: read.append(values.count()) or choose(values, allowed))
+        rules = quality.fit_rules(docs, labels)
+    held = docs.where("pmod(xxhash64(doc_id, 1), 10) >= 3").count()
+    assert read == [held * len(quality.SIGNALS)]
+    assert rules.rejects("en", (0.4, 0.0, 0.0)) and not rules.rejects("en", (0.0, 0.0, 0.0))
+
+
 def test_edited_paragraphs_are_grouped_like_all_pairs(spark):
     """Many edited copies of few made-up paragraphs, which resemble their original more than each other."""
     r = random.Random(4)
