@@ -27,8 +27,10 @@ def read_scanner_pages(spark: SparkSession, path: str) -> DataFrame:
     else the first value), and ``values`` as raw JSON text.  ``page`` is the number
     after "page" in the name of the file or of its folder.  Pages that are
     not JSON objects with a ``data`` list give no rows."""
-    raw = (spark.read.schema(PAGE_SCHEMA).option("multiLine", True).option("mode", "PERMISSIVE").json(path)
-           .select(F.col("_metadata.file_path").alias("page_file"), "data"))
+    # Parsed from memory: for raw text the JSON reader goes back to the file with every single value.
+    raw = (spark.read.schema("value string").option("wholetext", True).text(path)
+           .select(F.col("_metadata.file_path").alias("page_file"), F.from_json(F.ltrim("value", F.lit("\ufeff")), PAGE_SCHEMA).alias("page"))
+           .select("page_file", "page.data"))
     items = raw.select("page_file", F.posexplode("data").alias("item_pos", "item")).filter(F.col("item").isNotNull())
     first = F.try_element_at(F.col("item.d"), F.lit(1))
     page = F.regexp_extract("page_file", r"page[=_-]?(\d+)[^/]*(/[^/]*)?$", 1).try_cast("int")

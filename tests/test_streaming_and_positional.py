@@ -130,3 +130,17 @@ def test_scanner_pages(spark, scratch):
     assert fund["NYSE:AAA"].ebitda_series == [5.0, 4.0, None] and fund["NYSE:AAA"].fcf_series == [1.5, -2.0]
     assert fund["NYSE:DDD"].ebitda_series is None and fund["NYSE:DDD"].fcf_series is None
     assert read_scanner_pages(spark, os.path.join(scratch, "bad.json")).count() == 0
+
+
+def test_scanner_pages_are_read_once(spark, scratch):
+    from fundlens.sources.scanner import read_scanner_pages
+    path = os.path.join(scratch, "page7.json")
+    with open(path, "w", encoding="utf-8") as fh:  # made-up listings
+        fh.write('{"data": [' + ", ".join(f'{{"s": "X:{i}", "d": [[{i}.0], [1.5]]}}' for i in range(2000)) + "]}")
+
+    def bytes_read():
+        return spark.sparkContext._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics().get("file").getLong("bytesRead")
+
+    before = bytes_read()
+    assert read_scanner_pages(spark, path).where("values[1] = '[1.5]'").count() == 2000
+    assert bytes_read() - before < 10 * os.path.getsize(path)
