@@ -1,5 +1,6 @@
 """Quarterly dump facts: load, periods, extract and reconcile on hand-made lines."""
 
+import re
 from decimal import Decimal
 
 from fundlens.plans import facts as fx
@@ -108,3 +109,12 @@ def test_build_periods_versions_candidates_and_filings(spark):
     assert newest.adsh == "0009" and newest.revenue is None   # the greatest adsh supplies the whole row
     again = fx.build_periods(facts.repartition(3))
     assert again.exceptAll(fx.build_periods(facts)).count() == 0
+
+
+def physical_plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_facts_are_shuffled_by_filing_only(spark):
+    plan = re.sub(r"#\d+L?", "", physical_plan(fx.load_numeric_facts(subs(spark), nums(spark))))
+    assert "hashpartitioning(adsh, " in plan and "hashpartitioning(adsh, tag" not in plan
