@@ -1,6 +1,7 @@
 """Quarterly dump facts: load, periods, extract and reconcile on hand-made lines."""
 
 import re
+import datetime as dt
 from decimal import Decimal
 
 from fundlens.plans import facts as fx
@@ -118,3 +119,22 @@ def physical_plan(df):
 def test_facts_are_shuffled_by_filing_only(spark):
     plan = re.sub(r"#\d+L?", "", physical_plan(fx.load_numeric_facts(subs(spark), nums(spark))))
     assert "hashpartitioning(adsh, " in plan and "hashpartitioning(adsh, tag" not in plan
+
+
+def test_reconcile_groups_both_sides_at_once(spark):
+    """Keys that are NULL match each other, and a stored key that comes twice is compared twice."""
+    key = "adsh string, tag string, version string, ddate date, qtrs int, uom string, value decimal(28,4)"
+    day = dt.date(2020, 12, 31)
+    extract = spark.createDataFrame([
+        ("A", "T", None, day, None, "USD", Decimal(1), "2021q1", 1), ("A", "T", None, day, None, "USD", Decimal(2), "2021q1", 2),
+        ("B", "T", "v", day, 4, "USD", None, "2021q1", 3), ("C", "T", "v", day, 4, "USD", None, "2021q1", 4),
+        ("E", "T", "v", day, 4, "USD", Decimal(5), "2021q1", 5)], f"{key}, quarter string, line bigint")
+    stored = spark.createDataFrame([
+        ("A", "T", None, day, None, "USD", Decimal(2)), ("A", "T", None, day, None, "USD", Decimal(3)),
+        ("A", "T", None, day, None, "USD", Decimal(3)), ("B", "T", "v", day, 4, "USD", None),
+        ("D", "T", "v", day, 4, "USD", None), ("E", "T", "v", day, 4, "USD", None)], key)
+    found = fx.reconcile_facts(extract, stored)
+    assert sorted((r.adsh, r.side, str(r.left_value), str(r.right_value)) for r in found.collect()) == [
+        ("A", "mismatch", "2.0000", "3.0000"), ("A", "mismatch", "2.0000", "3.0000"), ("C", "left_only", "None", "None"),
+        ("D", "right_only", "None", "None"), ("E", "mismatch", "5.0000", "None")]
+    assert "FullOuter" not in physical_plan(found)
