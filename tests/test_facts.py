@@ -138,3 +138,8 @@ def test_reconcile_groups_both_sides_at_once(spark):
         ("A", "mismatch", "2.0000", "3.0000"), ("A", "mismatch", "2.0000", "3.0000"), ("C", "left_only", "None", "None"),
         ("D", "right_only", "None", "None"), ("E", "mismatch", "5.0000", "None")]
     assert "FullOuter" not in physical_plan(found)
+
+
+def test_periods_are_widened_without_lists(spark):
+    plan = physical_plan(fx.build_periods(fx.load_numeric_facts(subs(spark), nums(spark))))
+    assert "pivotfirst" in plan and "collect_list" not in plan
