@@ -1,9 +1,12 @@
 """Quarterly dump facts: load, periods, extract and reconcile on hand-made lines."""
 
-import re
 import datetime as dt
+import re
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
+from fundlens.functions import parse_ymd_date
 from fundlens.plans import facts as fx
 
 SUBS = "adsh string, cik bigint, name string, form string, period string, fy int, fp string, filed string, " \
@@ -143,3 +146,12 @@ def test_reconcile_groups_both_sides_at_once(spark):
 def test_periods_are_widened_without_lists(spark):
     plan = physical_plan(fx.build_periods(fx.load_numeric_facts(subs(spark), nums(spark))))
     assert "pivotfirst" in plan and "collect_list" not in plan
+
+
+def test_compact_dates_are_parsed_as_by_their_pattern(spark):
+    texts = ["20231231", " 20240229 ", "20230229", "20231301", "00000101", "00010101", "2023-1-1", "2023 1 1", "+2023101",
+             "-2023101", "2023123", "202312311", "+120231231", "abcdefgh", "2023123x", "2023T101", "", " ", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(
+        "t", parse_ymd_date("t").cast("string").alias("got"), F.try_to_date(F.trim("t"), "yyyyMMdd").cast("string").alias("want"))
+    assert [(r.t, r.got) for r in rows.collect()] == [(r.t, r.want) for r in rows.collect()]
+    assert [r.got for r in rows.limit(3).collect()] == ["2023-12-31", "2024-02-29", None]
