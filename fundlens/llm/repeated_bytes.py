@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlens.llm.common import discard, materialised, row_version, text_of
@@ -107,6 +107,15 @@ def _frame(ids: list[tuple[int, int, int]], parts: list[tuple[np.ndarray, ...]],
     return pd.DataFrame({"key": np.repeat(keys, sizes), "version": np.repeat(versions, sizes), **columns})
 
 
+def later_strings(strings: DataFrame) -> DataFrame:
+    """(key, version, start) of ``strings`` (key, version, start, string) that have an equal one before them.
+
+    The strings are many, so they are shuffled once.  Rows that name the same place twice have
+    the same rank, so a string is not taken for its own repeat."""
+    equal = Window.partitionBy("string").orderBy("key", "version", "start")
+    return strings.withColumn("at", F.rank().over(equal)).where("at > 1").select("key", "version", "start")
+
+
 def repeated_strings(docs: DataFrame, length: int = 100, most_broadcast: int = MOST_BROADCAST) -> DataFrame:
     """(key, version, strings): those of each of ``docs`` (key, version, text) that occur earlier.
 
@@ -169,11 +178,11 @@ def repeated_strings(docs: DataFrame, length: int = 100, most_broadcast: int = M
 
     refined = materialised(docs.join(by_text, ["key", "version"]).mapInPandas(
         strings, "key long, version long, start int, string long"))
-    earliest = refined.groupBy("string").agg(F.min(place).alias("first"), F.count("*").alias("times")).where("times > 1")
-    later = refined.join(earliest, "string").where(place != F.col("first")).select("key", "version", "start", F.lit(1).alias("n"))
+    discard(first)
+    later = later_strings(refined).withColumn("n", F.lit(1))
     repeated = materialised(again.union(later).groupBy("key", "version").agg(
         F.collect_set(F.struct("start", "n")).alias("strings")))
-    discard(first, again, refined)
+    discard(again, refined)
     return repeated
 
 

@@ -96,6 +96,15 @@ def test_repeated_strings_are_the_same_when_buckets_are_shuffled(docs):
     assert small == large and small
 
 
+def test_later_strings_are_found_in_one_shuffle(spark, capsys):
+    strings = spark.createDataFrame([(2, 0, 5, 7), (1, 9, 3, 7), (1, 9, 3, 7), (1, 9, 4, 7), (1, 0, 0, 8), (1, 0, 0, 8)],
+                                    "key long, version long, start int, string long")
+    later = repeated_bytes.later_strings(strings)
+    later.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert sorted(map(tuple, later.collect())) == [(1, 9, 4), (2, 0, 5)]
+
+
 def test_token_counts_equal_the_library(docs, rows, empty):
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     encode = sentencepiece.SentencePieceProcessor(model_file=model).encode
