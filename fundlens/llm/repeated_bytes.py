@@ -157,7 +157,8 @@ def repeated_strings(docs: DataFrame, length: int = 100, most_broadcast: int = M
     to_end = F.when(F.col("most") == 1, end).otherwise(F.least(end, at + (2 * Q - length)))
     open_runs = first.join(held, ["bucket", "run"]).select(
         "key", "version", from_start.alias("start"), (to_end - from_start).alias("n")).where("n > 0")
-    by_text = open_runs.groupBy("key", "version").agg(F.collect_list(F.struct("start", "n")).alias("runs"))
+    by_text = materialised(open_runs.groupBy("key", "version").agg(F.collect_list(F.struct("start", "n")).alias("runs")))
+    discard(first)
 
     def strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -178,7 +179,7 @@ def repeated_strings(docs: DataFrame, length: int = 100, most_broadcast: int = M
 
     refined = materialised(docs.join(by_text, ["key", "version"]).mapInPandas(
         strings, "key long, version long, start int, string long"))
-    discard(first)
+    discard(by_text)
     later = later_strings(refined).withColumn("n", F.lit(1))
     repeated = materialised(again.union(later).groupBy("key", "version").agg(
         F.collect_set(F.struct("start", "n")).alias("strings")))
