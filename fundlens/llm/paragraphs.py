@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundlens.llm.common import materialised, row_version, text_of
+from fundlens.llm.common import discard, materialised, row_version, text_of
 from fundlens.llm.graph import linked_groups
 
 BANDS, ROWS = 6, 3
@@ -127,10 +127,12 @@ def _repeated_windows(docs: DataFrame, min_words: int) -> DataFrame:
     first = placed.groupBy("node").agg(F.min(F.struct("key", "version", "word")).alias("first"), F.count("*").alias("n")).where(
         "n > 1")
     # A run that overlaps the first occurrence is part of it.
-    return placed.join(first, "node").where(
+    repeated = materialised(placed.join(first, "node").where(
         (F.col("key") != F.col("first.key")) | (F.col("version") != F.col("first.version"))
         | (F.col("word") >= F.col("first.word") + min_words)).select(
-        "key", "version", "start", "end", F.col("first.key").alias("first_key"))
+        "key", "version", "start", "end", F.col("first.key").alias("first_key")))
+    discard(placed)
+    return repeated
 
 
 def _joined(text: str, spans: list) -> list[tuple[int, int]]:
@@ -175,7 +177,7 @@ def repeated_paragraphs(docs: DataFrame, min_words: int = 15, similarity: float
                        row_version(text).alias("version"), text_of(text).alias("text"))
     placed = materialised(_found_paragraphs(rows.select("key", "version", "text"), min_words))
     distinct = placed.groupBy("node").agg(F.count("*").alias("copies"), F.first("bands").alias("bands"),
-                                          F.first("mark").alias("shingles"))
+                                          F.first(F.size("mark")).alias("size"))
     sets = placed.select("node", F.col("mark").alias("shingles")).dropDuplicates(["node"])
 
     def similar(pairs: DataFrame) -> DataFrame:
@@ -190,13 +192,14 @@ def repeated_paragraphs(docs: DataFrame, min_words: int = 15, similarity: float
         return F.least(a["size"] - a["at"], b["size"] - b["at"]) >= needed
 
     members = distinct.select(F.explode_outer("bands").alias("bucket"), "node",
-                              F.struct(F.size("shingles").alias("size"), F.lit(0).alias("at")).alias("mark"), "copies")
+                              F.struct("size", F.lit(0).alias("at")).alias("mark"), "copies")
     groups = linked_groups(members, similar, may_be_similar, lambda apart: _by_rare_shingles(apart, sets, similarity))
     classed = placed.join(groups, "node", "left").select(
         F.coalesce("component", "node").alias("group"), "end", F.struct("key", "version", "start").alias("place"))
     first = classed.groupBy("group").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
-    similar_ones = classed.join(first, "group").where("place != first").select(
-        "place.key", "place.version", "place.start", "end", F.col("first.key").alias("first_key"))
+    similar_ones = materialised(classed.join(first, "group").where("place != first").select(
+        "place.key", "place.version", "place.start", "end", F.col("first.key").alias("first_key")))
+    discard(placed)
     removed = similar_ones.union(_repeated_windows(rows.select("key", "version", "text").distinct(), min_words)).groupBy(
         "key", "version").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"),
                               F.array_sort(F.collect_set("first_key")).alias("first_ids"))

@@ -4,6 +4,7 @@ import os
 import random
 import re
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ import sentencepiece
 
 from fundlens.llm import (decontamination, fuzzy_lines, mixing, paragraphs, personal_data, quality, repeated_bytes, ring,
                           simhash, token_counts)
+from fundlens.llm.common import checkpoint_folder
 from fundlens.llm.graph import connected_components
 
 DOCS = "doc_id bigint, text string, lang string, source string, size string, key string"
@@ -342,6 +344,16 @@ def test_passages_of_short_sentences_are_removed(spark):
     assert [tuple(s) for s in got[2].spans] == [(len(other), len(other) + 1 + len(passage))]
 
 
+def test_repeated_paragraphs_delete_their_search_tables(spark):
+    r = random.Random(10)
+    folder, passage = Path(checkpoint_folder(spark).removeprefix("file:")), sentence(r, 30)
+    before = set(folder.glob("table-*"))
+    docs = spark.createDataFrame([(i, f"{sentence(r, 20)} {passage}") for i in range(3)], "doc_id bigint, text string")
+    assert [row.n_spans for row in paragraphs.repeated_paragraphs(docs).orderBy("doc_id").collect()] == [0, 1, 1]
+    left = [spark.read.parquet(str(table)).columns for table in set(folder.glob("table-*")) - before]
+    assert left and not any("bands" in columns or "word" in columns for columns in left)
+
+
 def test_equal_short_lines_are_removed(spark):
     """Made-up lines: three and four words repeat when equal, one and two words stay."""
     docs = spark.createDataFrame([(1, "all rights reserved\nread more about us\nthe end\nyes"),
