@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundlens.llm.common import discard, materialised, row_version, text_of
-from fundlens.llm.graph import linked_groups
+from fundlens.llm.graph import linked_groups, sharing_buckets
 
 BANDS, ROWS = 6, 3
 WORDS = 5
@@ -176,9 +176,16 @@ def repeated_paragraphs(docs: DataFrame, min_words: int = 15, similarity: float
     rows = docs.select(F.coalesce(F.col(key), F.lit(lowest)).alias("key"), F.col(key).isNull().alias("no_key"),
                        row_version(text).alias("version"), text_of(text).alias("text"))
     placed = materialised(_found_paragraphs(rows.select("key", "version", "text"), min_words))
-    distinct = placed.groupBy("node").agg(F.count("*").alias("copies"), F.first("bands").alias("bands"),
-                                          F.first(F.size("mark")).alias("size"))
-    sets = placed.select("node", F.col("mark").alias("shingles")).dropDuplicates(["node"])
+    # Bands as columns of their own are grouped without a sort.
+    bands = [f"band{i}" for i in range(BANDS)]
+    distinct = materialised(placed.select("node", F.size("mark").alias("size"), *[F.col("bands")[i].alias(b) for i, b in enumerate(bands)])
+                            .groupBy("node").agg(F.count("*").alias("copies"), *[F.min(c).alias(c) for c in ("size", *bands)]))
+    together = sharing_buckets(distinct.select(F.explode(F.array_distinct(F.array(*bands))).alias("bucket"), "node",
+                                               F.struct("size", F.lit(0).alias("at")).alias("mark"), "copies"))
+    discard(distinct)
+    # Only paragraphs that share a band are compared, so only their shingles are needed.
+    sets = materialised(placed.select("node", F.col("mark").alias("shingles")).join(
+        together.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"]), parts_by="node")
 
     def similar(pairs: DataFrame) -> DataFrame:
         both = pairs.join(sets.withColumnsRenamed({"node": "a", "shingles": "one"}), "a").join(
@@ -191,9 +198,8 @@ def repeated_paragraphs(docs: DataFrame, min_words: int = 15, similarity: float
         needed = similarity / (1 + similarity) * (a["size"] + b["size"]) - 1e-6
         return F.least(a["size"] - a["at"], b["size"] - b["at"]) >= needed
 
-    members = distinct.select(F.explode_outer("bands").alias("bucket"), "node",
-                              F.struct("size", F.lit(0).alias("at")).alias("mark"), "copies")
-    groups = linked_groups(members, similar, may_be_similar, lambda apart: _by_rare_shingles(apart, sets, similarity))
+    groups = linked_groups(together, similar, may_be_similar, lambda apart: _by_rare_shingles(apart, sets, similarity))
+    discard(sets)
     classed = placed.join(groups, "node", "left").select(
         F.coalesce("component", "node").alias("group"), "end", F.struct("key", "version", "start").alias("place"))
     first = classed.groupBy("group").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")

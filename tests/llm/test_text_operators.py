@@ -13,7 +13,7 @@ import sentencepiece
 from fundlens.llm import (decontamination, fuzzy_lines, mixing, paragraphs, personal_data, quality, repeated_bytes, ring,
                           simhash, token_counts)
 from fundlens.llm.common import checkpoint_folder
-from fundlens.llm.graph import connected_components
+from fundlens.llm.graph import connected_components, sharing_buckets
 
 DOCS = "doc_id bigint, text string, lang string, source string, size string, key string"
 WORDS = [a + b + c for a in "bdfgk" for b in "aeiou" for c in ("n", "rt", "st", "l")]
@@ -319,6 +319,12 @@ def test_edited_lines_are_grouped_like_all_pairs(spark):
     assert got == {i for i, g in enumerate(group) if g in group[:i]} and len(got) > 20
 
 
+def test_only_members_of_shared_buckets_are_stored(spark):
+    rows = [(b, n) for n in range(40) for b in (n, -1 - n // 2, 1000 + n % 39)]
+    stored = sharing_buckets(spark.createDataFrame(rows, "bucket bigint, node bigint"))
+    assert sorted(map(tuple, stored.collect())) == sorted([(-1 - n // 2, n) for n in range(40)] + [(1000, 0), (1000, 39)])
+
+
 def test_benchmark_items_with_names_first_equal_values_and_several_variants(spark):
     """Made-up questions: names that begin sentences, values that coincide, and a variant before the item itself."""
     tom = "Tom has 12 apples. Tom buys 3 more apples and gives 5 to his sister today."
