@@ -319,6 +319,16 @@ def test_edited_lines_are_grouped_like_all_pairs(spark):
     assert got == {i for i, g in enumerate(group) if g in group[:i]} and len(got) > 20
 
 
+def test_lines_that_share_only_common_words_do_not_meet(spark):
+    """Made-up lines with the same everyday words, each with long words of its own."""
+    lines = [f"about their other people should {w}ification {w}ographies {w}ologically {w}ementation {w}istically {w}aceousness {w}abilities"
+             for w in ("quant", "helio", "strat", "morph", "crypt")]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id bigint, plain string").selectExpr(
+        "doc_id key", "0L version", "0 line", "plain", "12 words")
+    points = [p for r in fuzzy_lines._with_meeting_points(docs, 5).collect() for p in {v for k, v in r.asDict().items() if k[:2] == "at"}]
+    assert len(points) == len(set(points)) > 5 * len(lines)
+
+
 def test_only_members_of_shared_buckets_are_stored(spark):
     rows = [(b, n) for n in range(40) for b in (n, -1 - n // 2, 1000 + n % 39)]
     stored = sharing_buckets(spark.createDataFrame(rows, "bucket bigint, node bigint"))
